@@ -1,0 +1,21 @@
+"""Join-side sizing: broadcast a side only when its size is known small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension table (periods, pairs, companies,
+# coefficients) is broadcast to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows.
+
+    The check is a count that stops early: it counts at most
+    ``max_rows + 1`` rows.  Beyond the bound the frame is returned as is and
+    the join shuffles both sides by key.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
