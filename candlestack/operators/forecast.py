@@ -12,11 +12,8 @@ metrics are plain Spark expressions.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +21,6 @@ from candlestack.operators.features import FEATURES
 
 MIN_TRAIN_ROWS = 20
 
-# The fitting functions run on executors; shipping this module's code with
-# them means workers need no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MODEL_SCHEMA = "company_name string, n_train long, intercept double, coefficients array<double>"
 

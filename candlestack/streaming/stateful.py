@@ -1,0 +1,80 @@
+"""Grouped streaming state: the latest version of each member of a group.
+
+Several streaming jobs need, per group (a date, a company month, a
+company), the current version of each member (a company, a day) and then a
+result computed over the group's current members.  Spark's streaming
+aggregation cannot chain "latest version" and "aggregate over the latest
+versions" in one query, so these groups are kept with
+``applyInPandasWithState``: the state of a group is its members' current
+rows, stored as parallel arrays; each micro-batch merges the group's new
+rows into it and emits the group's new result.  Group state is bounded by
+the group's natural size (companies per date, days per month, the last
+bars of a company), never by the raw row volume.
+
+Versions compare as (loaded_at, file_name, line_no).  ``loaded_at`` travels
+as fixed-width text (yyyy-MM-dd HH:mm:ss.SSSSSS), whose text order is
+time order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+VERSION_COLUMNS = ["ver_ts", "ver_file", "ver_line"]
+
+
+def version_columns() -> list[Column]:
+    return [
+        F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ver_ts"),
+        F.col("file_name").alias("ver_file"),
+        F.col("line_no").alias("ver_line"),
+    ]
+
+
+def state_schema(member_cols: dict[str, str]) -> str:
+    """DDL of a group's state: one array per member column."""
+    return ", ".join(f"{c} array<{t}>" for c, t in member_cols.items())
+
+
+def merge_latest(current: pd.DataFrame, new: pd.DataFrame, member: list[str]) -> pd.DataFrame:
+    """Union of held and new rows, keeping the newest version per member."""
+    both = pd.concat([current, new], ignore_index=True) if len(current) else new
+    both = both.sort_values(VERSION_COLUMNS, kind="mergesort")
+    return both.drop_duplicates(member, keep="last").reset_index(drop=True)
+
+
+def latest_members_fn(member: list[str], member_cols: dict[str, str],
+                      result: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+                      keep: Callable[[pd.DataFrame], pd.DataFrame] | None = None):
+    """Build the ``applyInPandasWithState`` function for one job.
+
+    ``result(key, members)`` turns a group's current members into output
+    rows; ``keep`` optionally trims the members held in state.
+    """
+    cols = list(member_cols)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            held = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)})
+        else:
+            held = pd.DataFrame({c: [] for c in cols})
+        new = pd.concat([b[cols] for b in batches], ignore_index=True)
+        members = merge_latest(held, new, member)
+        if keep is not None:
+            members = keep(members)
+        state.update(tuple(members[c].tolist() for c in cols))
+        yield result(key, members)
+
+    return step
+
+
+def apply_latest_members(rows, keys: list[str], fn, output_schema: str, member_cols: dict[str, str]):
+    return rows.groupBy(*keys).applyInPandasWithState(
+        fn, output_schema, state_schema(member_cols), "update", GroupStateTimeout.NoTimeout
+    )
