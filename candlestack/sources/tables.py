@@ -21,6 +21,24 @@ BAR_ROWS_SCHEMA = (
 # Schema of raw lines of arrived CSV files (DDL).
 CSV_LINES_SCHEMA = "file_name string, line_no int, line string, received_at timestamp_ntz"
 
+# Schemas of the reference tables (DDL).
+COMPANIES_SCHEMA = (
+    "company_id bigint, company_name string, file_stem string, listed_on date, delisted_on date"
+)
+PERIODS_SCHEMA = "period_id bigint, label string, start_date date, end_date date"
+WATCH_PAIRS_SCHEMA = (
+    "pair_id bigint, company_a string, company_b string, column_a string, column_b string"
+)
+
+# Declared schemas let a scan start without a schema-inference job.
+SCHEMAS = {
+    "bar_rows": BAR_ROWS_SCHEMA,
+    "csv_lines": CSV_LINES_SCHEMA,
+    "companies": COMPANIES_SCHEMA,
+    "periods": PERIODS_SCHEMA,
+    "watch_pairs": WATCH_PAIRS_SCHEMA,
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -28,7 +46,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazy scan of table ``name`` stored under ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def bar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
