@@ -64,8 +64,14 @@ def safe_corr(y: str | Column, x: str | Column) -> Column:
     syy = F.regr_syy(y, x)
     denom = F.sqrt(sxx * syy)
     r = F.try_divide(F.regr_sxy(y, x), F.when(denom > 0, denom))
-    # Rounding can push |r| a hair past 1 for perfectly collinear series.
-    return F.when(F.regr_count(y, x) >= 2, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return F.when(F.regr_count(y, x) >= 2, clip_unit(r))
+
+
+def clip_unit(r: Column) -> Column:
+    """Clamp a correlation to [-1, 1] (rounding can push a perfectly
+    collinear pair a hair past 1); NULL stays NULL, which the built-in
+    ``greatest``/``least`` would not guarantee because they skip NULLs."""
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def split_bucket(company: str | Column = "company_name", date: str | Column = "date",
