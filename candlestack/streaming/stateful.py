@@ -13,11 +13,13 @@ bars of a company), never by the raw row volume.
 
 Versions compare as (loaded_at, file_name, line_no).  ``loaded_at`` travels
 as fixed-width text (yyyy-MM-dd HH:mm:ss.SSSSSS), whose text order is
-time order.
+time order.  Groups are small, so the merge uses plain dictionaries rather
+than a pandas sort per group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,7 +27,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-
 VERSION_COLUMNS = ["ver_ts", "ver_file", "ver_line"]
 
 
@@ -42,34 +43,46 @@ def state_schema(member_cols: dict[str, str]) -> str:
     return ", ".join(f"{c} array<{t}>" for c, t in member_cols.items())
 
 
-def merge_latest(current: pd.DataFrame, new: pd.DataFrame, member: list[str]) -> pd.DataFrame:
-    """Union of held and new rows, keeping the newest version per member."""
-    both = pd.concat([current, new], ignore_index=True) if len(current) else new
-    both = both.sort_values(VERSION_COLUMNS, kind="mergesort")
-    return both.drop_duplicates(member, keep="last").reset_index(drop=True)
+def _clean(v):
+    """pandas hands NULL doubles over as NaN; keep them as None."""
+    return None if isinstance(v, float) and math.isnan(v) else v
+
+
+def merge_latest(members: dict, rows, member_idx: list[int], version_idx: list[int]) -> None:
+    """Fold ``rows`` (tuples) into ``members``, keeping the newest version of
+    each member; an equal version is a copy and changes nothing."""
+    for row in rows:
+        k = tuple(row[i] for i in member_idx)
+        held = members.get(k)
+        if held is None or tuple(row[i] for i in version_idx) > tuple(held[i] for i in version_idx):
+            members[k] = row
 
 
 def latest_members_fn(member: list[str], member_cols: dict[str, str],
-                      result: Callable[[tuple, pd.DataFrame], pd.DataFrame],
-                      keep: Callable[[pd.DataFrame], pd.DataFrame] | None = None):
+                      result: Callable[[tuple, list[dict]], pd.DataFrame],
+                      keep: Callable[[list[dict]], list[dict]] | None = None):
     """Build the ``applyInPandasWithState`` function for one job.
 
-    ``result(key, members)`` turns a group's current members into output
-    rows; ``keep`` optionally trims the members held in state.
+    ``result(key, members)`` turns a group's current members (dicts by
+    column) into output rows; ``keep`` optionally trims the members held in
+    state.
     """
     cols = list(member_cols)
+    member_idx = [cols.index(c) for c in member]
+    version_idx = [cols.index(c) for c in VERSION_COLUMNS]
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        members: dict = {}
         if state.exists:
-            held = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)})
-        else:
-            held = pd.DataFrame({c: [] for c in cols})
-        new = pd.concat([b[cols] for b in batches], ignore_index=True)
-        members = merge_latest(held, new, member)
+            merge_latest(members, zip(*state.get), member_idx, version_idx)
+        for b in batches:
+            columns = [[_clean(v) for v in b[c].tolist()] for c in cols]
+            merge_latest(members, zip(*columns), member_idx, version_idx)
+        rows = [dict(zip(cols, r)) for r in members.values()]
         if keep is not None:
-            members = keep(members)
-        state.update(tuple(members[c].tolist() for c in cols))
-        yield result(key, members)
+            rows = keep(rows)
+        state.update(tuple([r[c] for r in rows] for c in cols))
+        yield result(key, rows)
 
     return step
 
