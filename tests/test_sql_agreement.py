@@ -5,7 +5,7 @@ import pytest
 
 from candlestack import jobs
 from candlestack.operators import audit, calendar, correlation, curate, features, indicators, periods, profile, returns
-from candlestack.plans import reports
+from candlestack.plans import merge, reports
 from candlestack.sources import csv_text, universe
 from tests.conftest import data_dir
 from tests.frames import diff_rows, duck, rows_of_duck, rows_of_spark
@@ -70,6 +70,8 @@ CASES = [
     ("market_report", reports.MARKET_REPORT_SQL, ["date"]),
     ("load_universe", universe.LOAD_UNIVERSE_SQL, None),
     ("bad_header_files", csv_text.BAD_HEADER_FILES_SQL, ["file_name"]),
+    ("load_bar_files", csv_text.LOAD_BAR_FILES_SQL, ["file_name", "line_no"]),
+    ("merge_new_files", merge.MERGE_NEW_FILES_SQL, ["company_name", "date"]),
 ]
 
 
