@@ -221,6 +221,18 @@ def money_flow_index_as_written(spark, tables_dir):
     return indicators.mfi_table(_bars(spark, tables_dir), as_written=True)
 
 
+def drawdown(spark, tables_dir):
+    return indicators.drawdown(_bars(spark, tables_dir))
+
+
+def max_drawdown(spark, tables_dir):
+    return indicators.max_drawdown(_bars(spark, tables_dir))
+
+
+def bollinger_bands(spark, tables_dir):
+    return indicators.bollinger_bands(_bars(spark, tables_dir))
+
+
 def indicator_panel(spark, tables_dir):
     return indicators.indicator_panel(_bars(spark, tables_dir))
 
@@ -231,6 +243,10 @@ def daily_return(spark, tables_dir):
     return returns.daily_returns(_bars(spark, tables_dir))
 
 
+def excess_daily_return(spark, tables_dir):
+    return returns.excess_daily_return(_bars(spark, tables_dir))
+
+
 def best_daily_return(spark, tables_dir):
     return returns.best_daily_return(_bars(spark, tables_dir))
 

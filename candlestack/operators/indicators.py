@@ -187,6 +187,45 @@ def indicator_panel(bars: DataFrame) -> DataFrame:
     )
 
 
+
+def drawdown(bars: DataFrame, series=None) -> DataFrame:
+    """Per bar: the running peak close of the company so far and the
+    drawdown from it, close / peak - 1 (0 at a new high, NULL before the
+    first non-NULL close)."""
+    series = series or series_window()
+    peak = F.max("close").over(series.rowsBetween(Window.unboundedPreceding, 0))
+    return bars.select(
+        "company_name", "date", "close", peak.alias("peak_close"),
+        (F.try_divide(F.col("close"), F.when(peak != 0, peak)) - F.lit(1.0)).alias("drawdown"),
+    )
+
+
+def max_drawdown(bars: DataFrame) -> DataFrame:
+    """Per company: the deepest drawdown and the date it was reached (the
+    earliest such date on ties)."""
+    d = drawdown(bars).where(F.col("drawdown").isNotNull())
+    return d.groupBy("company_name").agg(
+        F.min("drawdown").alias("max_drawdown"),
+        F.min_by("date", F.struct("drawdown", "date")).alias("trough_date"),
+    )
+
+
+def bollinger_bands(bars: DataFrame, n: int = 20, width: float = 2.0, series=None) -> DataFrame:
+    """Moving average of close over the last ``n`` bars with bands ``width``
+    population deviations above and below; NULL until ``n`` closes exist."""
+    series = series or series_window()
+    frame = last_bars(n, series)
+    full = F.count("close").over(frame) == n
+    mid = F.avg("close").over(frame)
+    sd = F.stddev_pop("close").over(frame)
+    return bars.select(
+        "company_name", "date",
+        F.when(full, mid).alias("middle_band"),
+        F.when(full, mid + F.lit(width) * sd).alias("upper_band"),
+        F.when(full, mid - F.lit(width) * sd).alias("lower_band"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the per-bar tables; tests compare.
 _SERIES_SQL = "PARTITION BY company_name ORDER BY date"
 
@@ -295,3 +334,34 @@ SELECT company_name, date, daily_return, close_change, daily_average, momentum,
        (mp * 100) / NULLIF(mp + mn, 0) AS mfi,
        volatility
 FROM sums"""
+
+
+DRAWDOWN_SQL = f"""WITH {CURRENT_BARS_CTE},
+peaks AS (
+  SELECT company_name, date, close,
+         max(close) OVER ({_SERIES_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_close
+  FROM current_bars
+)
+SELECT company_name, date, close, peak_close, close / NULLIF(peak_close, 0) - 1 AS drawdown FROM peaks"""
+
+MAX_DRAWDOWN_SQL = f"""WITH {CURRENT_BARS_CTE},
+peaks AS (
+  SELECT company_name, date,
+         close / NULLIF(max(close) OVER ({_SERIES_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) - 1
+           AS drawdown
+  FROM current_bars
+)
+SELECT company_name, min(drawdown) AS max_drawdown, arg_min(date, (drawdown, date)) AS trough_date
+FROM peaks WHERE drawdown IS NOT NULL GROUP BY company_name"""
+
+BOLLINGER_BANDS_SQL = f"""WITH {CURRENT_BARS_CTE},
+frames AS (
+  SELECT company_name, date, count(close) OVER {_frame_sql(20)} AS n, avg(close) OVER {_frame_sql(20)} AS mid,
+         stddev_pop(close) OVER {_frame_sql(20)} AS sd
+  FROM current_bars
+)
+SELECT company_name, date,
+       CASE WHEN n = 20 THEN mid END AS middle_band,
+       CASE WHEN n = 20 THEN mid + 2.0 * sd END AS upper_band,
+       CASE WHEN n = 20 THEN mid - 2.0 * sd END AS lower_band
+FROM frames"""

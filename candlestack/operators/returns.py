@@ -151,6 +151,22 @@ def upside_downside_ratio_as_written(bars: DataFrame) -> DataFrame:
     return s.select("date", "total_upside", "total_downside", _ratio())
 
 
+
+def excess_daily_return(bars: DataFrame) -> DataFrame:
+    """Per bar: the daily return, the mean of all companies' non-NULL
+    returns that date, and the difference (the company's return relative
+    to the market).
+
+    The market mean is one aggregate per date joined back on the date; a
+    date's group is bounded by the number of companies.
+    """
+    r = daily_returns(bars)
+    market = r.groupBy("date").agg(F.avg("daily_return").alias("market_return"))
+    return r.join(market, "date").select(
+        "company_name", "date", "daily_return", "market_return",
+        (F.col("daily_return") - F.col("market_return")).alias("excess_return"),
+    )
+
 # Reference SQL (DuckDB dialect) for the results above; tests compare.
 RETURNS_CTE = f"""{CURRENT_BARS_CTE},
 returns AS (
@@ -232,3 +248,9 @@ totals AS (
 )
 SELECT date, total_upside, total_downside, total_upside / NULLIF(total_downside, 0) AS upside_downside_ratio
 FROM totals"""
+
+
+EXCESS_DAILY_RETURN_SQL = f"""WITH {RETURNS_CTE}
+SELECT company_name, date, daily_return, avg(daily_return) OVER (PARTITION BY date) AS market_return,
+       daily_return - avg(daily_return) OVER (PARTITION BY date) AS excess_return
+FROM returns"""

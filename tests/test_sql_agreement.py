@@ -71,6 +71,10 @@ CASES = [
     ("load_universe", universe.LOAD_UNIVERSE_SQL, None),
     ("bad_header_files", csv_text.BAD_HEADER_FILES_SQL, ["file_name"]),
     ("load_bar_files", csv_text.LOAD_BAR_FILES_SQL, ["file_name", "line_no"]),
+    ("drawdown", indicators.DRAWDOWN_SQL, ["company_name", "date"]),
+    ("max_drawdown", indicators.MAX_DRAWDOWN_SQL, ["company_name"]),
+    ("bollinger_bands", indicators.BOLLINGER_BANDS_SQL, ["company_name", "date"]),
+    ("excess_daily_return", returns.EXCESS_DAILY_RETURN_SQL, ["company_name", "date"]),
     ("merge_new_files", merge.MERGE_NEW_FILES_SQL, ["company_name", "date"]),
 ]
 
