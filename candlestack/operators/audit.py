@@ -105,7 +105,9 @@ def universe_coverage(bars: DataFrame, companies: DataFrame) -> DataFrame:
 
     status is ``no_bars`` for a listed company without bars, ``not_listed``
     for bars of a company missing from the list, else ``ok``.  A company
-    listed twice is represented by its least company_id.
+    listed twice is represented by its least company_id.  Bars are
+    aggregated once per company (with the listing dates broadcast when the
+    list is small) and then full-outer-joined with the list.
     """
     listing = companies.groupBy("company_name").agg(
         F.min_by(F.struct("company_id", "listed_on", "delisted_on"), F.col("company_id")).alias("c")
@@ -116,26 +118,22 @@ def universe_coverage(bars: DataFrame, companies: DataFrame) -> DataFrame:
     per_company = bars.select("company_name", "date").join(listing, "company_name", "left").groupBy(
         "company_name"
     ).agg(
-        F.first("company_id", ignorenulls=True).alias("company_id"),
         F.count(F.lit(1)).alias("n_bars"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count_if(F.coalesce(outside, F.lit(False))).alias("n_outside_listing"),
     )
-    without_bars = listing.join(per_company.select("company_name"), "company_name", "left_anti").select(
+    both = per_company.join(listing.select("company_name", "company_id"), "company_name", "full_outer")
+    n_bars = F.coalesce(F.col("n_bars"), F.lit(0)).cast("long")
+    status = F.when(n_bars == 0, "no_bars").when(F.col("company_id").isNull(), "not_listed").otherwise("ok")
+    return both.select(
         "company_name",
         "company_id",
-        F.lit(0).cast("long").alias("n_bars"),
-        F.lit(None).cast("date").alias("first_date"),
-        F.lit(None).cast("date").alias("last_date"),
-        F.lit(0).cast("long").alias("n_outside_listing"),
-    )
-    both = per_company.unionByName(without_bars)
-    status = (
-        F.when(F.col("n_bars") == 0, "no_bars").when(F.col("company_id").isNull(), "not_listed").otherwise("ok")
-    )
-    return both.select(
-        "company_name", "company_id", status.alias("status"), "n_bars", "first_date", "last_date", "n_outside_listing"
+        status.alias("status"),
+        n_bars.alias("n_bars"),
+        "first_date",
+        "last_date",
+        F.coalesce(F.col("n_outside_listing"), F.lit(0)).cast("long").alias("n_outside_listing"),
     )
 
 
