@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The six numeric bar columns, in the order reports list them.
+# The six numeric bar columns, in the order bar files carry them.
 NUMERIC_COLUMNS = ["high", "low", "open", "close", "volume", "adj_close"]
 
+# The same columns in the order bar tables present them.
+BAR_VALUE_COLUMNS = ["open", "high", "low", "close", "volume", "adj_close"]
+
 # The four price columns used by candles and lag features.
 PRICE_COLUMNS = ["high", "low", "open", "close"]
 

@@ -161,7 +161,7 @@ FILE_LOAD_AUDIT_SQL = f"""SELECT file_name, loaded_at, min(company_name) AS comp
        count(*) AS n_rows, count(DISTINCT line_no) AS n_lines,
        count(*) > count(DISTINCT line_no) AS loaded_twice,
        min(CAST(date AS DATE)) AS first_date, max(CAST(date AS DATE)) AS last_date,
-       sum({" + ".join(f"CASE WHEN {_missing_sql(c)} THEN 1 ELSE 0 END" for c in NUMERIC_COLUMNS)})
+       CAST(sum({" + ".join(f"CASE WHEN {_missing_sql(c)} THEN 1 ELSE 0 END" for c in NUMERIC_COLUMNS)}) AS BIGINT)
          AS n_missing_cells
 FROM bar_rows GROUP BY file_name, loaded_at"""
 
@@ -192,12 +192,12 @@ listing AS (
 ),
 per_company AS (
   SELECT b.company_name, count(*) AS n_bars, min(b.date) AS first_date, max(b.date) AS last_date,
-         count_if(b.date < l.listed_on OR b.date > l.delisted_on) AS n_outside_listing
+         CAST(count_if(b.date < l.listed_on OR b.date > l.delisted_on) AS BIGINT) AS n_outside_listing
   FROM current_bars b LEFT JOIN listing l USING (company_name) GROUP BY b.company_name
 )
 SELECT coalesce(p.company_name, l.company_name) AS company_name, l.company_id,
        CASE WHEN p.company_name IS NULL THEN 'no_bars' WHEN l.company_id IS NULL THEN 'not_listed' ELSE 'ok' END
          AS status,
        coalesce(p.n_bars, 0) AS n_bars, p.first_date, p.last_date,
-       coalesce(p.n_outside_listing, 0) AS n_outside_listing
+       CAST(coalesce(p.n_outside_listing, 0) AS BIGINT) AS n_outside_listing
 FROM per_company p FULL OUTER JOIN listing l USING (company_name)"""

@@ -22,12 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlestack.functions.columns import NUMERIC_COLUMNS, nan_to_null
+from candlestack.functions.columns import BAR_VALUE_COLUMNS, NUMERIC_COLUMNS, nan_to_null
 
 # Ordering that picks the current version of a (company, day).
 VERSION_ORDER = ["loaded_at", "file_name", "line_no"]
 
-CURRENT_COLUMNS = ["company_name", "date", *NUMERIC_COLUMNS, "file_name", "line_no", "loaded_at"]
+CURRENT_COLUMNS = ["company_name", "date", *BAR_VALUE_COLUMNS, "file_name", "line_no", "loaded_at"]
 
 
 def keyed_rows(bar_rows: DataFrame) -> DataFrame:

@@ -176,7 +176,7 @@ FEATURE_TABLE_AS_WRITTEN_SQL = f"""WITH {CURRENT_BARS_CTE},
 wide AS (
   SELECT company_name, date, lead(close) OVER ({_WY}) AS label, high, low, open, close,
          {",".join(f"lag({p}, {k}) OVER ({_WY}) AS {p}{k}" for p in PRICE_COLUMNS for k in LAGS)},
-         0.0 AS momentum,
+         CAST(0.0 AS DOUBLE) AS momentum,
          (sum(CASE WHEN close > open THEN close - open ELSE 0 END)
             OVER ({_W} ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) * 100)
          / NULLIF(sum(CASE WHEN close > open THEN close - open ELSE 0 END)

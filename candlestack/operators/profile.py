@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlestack.functions.columns import NUMERIC_COLUMNS
+from candlestack.functions.columns import BAR_VALUE_COLUMNS, NUMERIC_COLUMNS
 from candlestack.operators.curate import CURRENT_BARS_CTE
 from candlestack.operators.indicators import series_window
 
@@ -89,7 +89,7 @@ def head_tail(bars: DataFrame, n: int = 40) -> DataFrame:
     """The ``n`` earliest and ``n`` latest bars of each company."""
     first = Window.partitionBy("company_name").orderBy(F.col("date").asc())
     last = Window.partitionBy("company_name").orderBy(F.col("date").desc())
-    cols = ["date", *NUMERIC_COLUMNS]
+    cols = ["date", *BAR_VALUE_COLUMNS]
 
     def side(w, label):
         return (
@@ -104,9 +104,9 @@ def head_tail(bars: DataFrame, n: int = 40) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the results above; tests compare.
 MISSING_COUNTS_SQL = f"""WITH {CURRENT_BARS_CTE}
 SELECT company_name, count(*) AS n_bars,
-       count_if(high IS NULL) AS missing_high, count_if(low IS NULL) AS missing_low,
-       count_if(open IS NULL) AS missing_open, count_if(close IS NULL) AS missing_close,
-       count_if(volume IS NULL) AS missing_volume, count_if(adj_close IS NULL) AS missing_adj_close
+       CAST(count_if(high IS NULL) AS BIGINT) AS missing_high, CAST(count_if(low IS NULL) AS BIGINT) AS missing_low,
+       CAST(count_if(open IS NULL) AS BIGINT) AS missing_open, CAST(count_if(close IS NULL) AS BIGINT) AS missing_close,
+       CAST(count_if(volume IS NULL) AS BIGINT) AS missing_volume, CAST(count_if(adj_close IS NULL) AS BIGINT) AS missing_adj_close
 FROM current_bars GROUP BY company_name"""
 
 _GAPS_CTE = f"""{CURRENT_BARS_CTE},

@@ -127,7 +127,8 @@ whole AS (
   SELECT company_name, count(*) AS n_bars, avg(gap) AS mean_gap_days,
          avg(close) AS close_mean, stddev_samp(close) AS close_stddev,
          min(close) AS close_min, max(close) AS close_max,
-         sum({" + ".join(f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END" for c in NUMERIC_COLUMNS)}) AS missing_cells,
+         CAST(sum({" + ".join(f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END" for c in NUMERIC_COLUMNS)}) AS BIGINT)
+           AS missing_cells,
          CASE WHEN regr_count(high, low) >= 2 AND regr_sxx(high, low) > 0 AND regr_syy(high, low) > 0
               THEN regr_sxy(high, low) / sqrt(regr_sxx(high, low) * regr_syy(high, low)) END AS corr_high_low
   FROM gapped GROUP BY company_name
