@@ -17,7 +17,6 @@ from candlestack.operators import (
     calendar,
     correlation,
     features,
-    forecast,
     indicators,
     periods,
     profile,

@@ -15,7 +15,7 @@ from candlestack.sources.csv_files import load_bars_csv
 from candlestack.sources.csv_text import bad_header_files, load_bar_files
 from candlestack.sources.tables import CSV_LINES_SCHEMA
 from tests.conftest import data_dir
-from tests.frames import diff_rows, duck, rows_of_duck, rows_of_spark
+from tests.frames import diff_rows, duck, rows_of_spark
 
 EXPECTED = ["date", "high", "low", "open", "close", "volume", "adj close", "company_name"]
 DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$")
