@@ -137,3 +137,32 @@ def walk_forward_forecast(features_df: DataFrame, features: list[str] | None = N
     rows = features_df.select("company_name", "date", "label", *features)
     schema = "company_name string, date date, label double, prediction double"
     return rows.groupBy("company_name").applyInPandas(_walk_forward(features, min_rows), schema)
+
+
+def assemble_features(rows: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """Packs the features, in list order, into an MLlib vector column
+    ``features`` next to company_name, date and label."""
+    from pyspark.ml.feature import VectorAssembler
+
+    features = features or FEATURES
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    return assembler.transform(rows.select("company_name", "date", "label", *features)).select(
+        "company_name", "date", "label", "features"
+    )
+
+
+def fit_estimator(train: DataFrame, estimator, features: list[str] | None = None):
+    """Fit any MLlib regressor on ``train`` through a feature assembler.
+
+    This is the extension point for models other than least squares: the
+    estimator (``LinearRegression``, ``GBTRegressor``, ...) is fitted once,
+    distributed by MLlib, on whatever rows are passed, for example one
+    company's training rows or a pooled table.  Returns the fitted
+    ``PipelineModel``; its ``transform`` adds ``prediction``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    features = features or FEATURES
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    return Pipeline(stages=[assembler, estimator]).fit(train)

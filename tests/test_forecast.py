@@ -145,3 +145,25 @@ def test_as_written_forecast_scores_only_held_out_rows(spark):
     assert preds.columns == ["company_name", "date", "label", "prediction"]
     n_feat = jobs.feature_table_as_written(spark, tables_dir).count()
     assert 0 < preds.count() < n_feat
+
+
+def test_mllib_linear_regression_agrees_with_grouped_fit(spark):
+    from pyspark.ml.regression import LinearRegression
+
+    from candlestack.operators.forecast import assemble_features, fit_estimator
+
+    tables_dir = data_dir("sf0.01")
+    feats = with_split(feature_table(current_bars(tables.bar_rows(spark, tables_dir))))
+    counts = feats.where("split = 'train'").groupBy("company_name").count().orderBy(F.desc("count")).first()
+    one = feats.where(F.col("company_name") == counts["company_name"])
+    train, test = one.where("split = 'train'"), one.where("split = 'test'")
+    model = fit_estimator(train, LinearRegression(regParam=0.0, solver="normal", standardization=True))
+    mllib = {r.date: r.prediction for r in model.transform(test).select("date", "prediction").collect()}
+    ours = {r.date: r.prediction for r in predict(test, fit_regression(train)).collect()}
+    assert set(mllib) == set(ours) and mllib
+    # Both minimise the same squared error; nearly collinear lags leave the
+    # coefficients, but not the predictions, loosely determined.
+    scale = max(abs(v) for v in ours.values())
+    assert max(abs(mllib[d] - ours[d]) for d in ours) <= 1e-3 * scale
+    vectors = assemble_features(test).first()
+    assert len(vectors.features) == len(FEATURES)
