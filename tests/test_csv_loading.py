@@ -9,6 +9,8 @@ import tempfile
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from candlestack import jobs
 from candlestack.sources.csv_files import load_bars_csv
@@ -159,3 +161,41 @@ def test_merge_matches_plain_python_upsert(spark):
     assert not problems, "\n".join(problems)
     again = rows_of_spark(jobs.merge_new_files(spark, tables_dir))
     assert not diff_rows(got, again, ["company_name", "date"])
+
+
+# Generated arrivals: made-up files mixing clean and malformed cells.
+_name = st.text(alphabet=st.sampled_from(list("ABCXYZ ,.&éü東京'") + ['"']), min_size=1, max_size=12)
+_number = st.one_of(
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False).map(lambda x: f"{x:.4f}"),
+    st.integers(min_value=0, max_value=10**7).map(str),
+    st.sampled_from(["", "null", "NaN", "n/a", '"1,200"', "-5", "1e5", ".5", "5.", " 7", "+3"]),
+)
+_date = st.one_of(
+    st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2030, 12, 31)).map(lambda d: d.isoformat()),
+    st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2030, 12, 31)).map(lambda d: f"{d} 00:00:00"),
+    st.sampled_from(["2024-13-02", "2024-02-30", "", "20240102", "2024-1-2"]),
+)
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if any(ch in name for ch in ',"') else name
+
+
+_line = st.tuples(_date, st.lists(_number, min_size=6, max_size=6), _name, st.integers(min_value=1, max_value=8),
+                  st.booleans())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_line, min_size=1, max_size=25), st.booleans())
+def test_generated_lines_match_plain_python_parser(spark, lines, lower_header):
+    at = dt.datetime(2027, 1, 6, 9, 30)
+    header = "Date,High,Low,Open,Close,Volume,Adj Close,company_name"
+    rows = [("gen.csv", 1, header.lower() if lower_header else header, at)]
+    for i, (date, numbers, name, keep, cr) in enumerate(lines, start=2):
+        cells = [date, *numbers, _quote(name)][: max(keep, 1) if keep < 8 else 8]
+        rows.append(("gen.csv", i, ",".join(cells) + ("\r" if cr else ""), at))
+    df = spark.createDataFrame(rows, CSV_LINES_SCHEMA)
+    got = rows_of_spark(load_bar_files(df))
+    want = parse_lines(rows)
+    problems = diff_rows(got, want, ["file_name", "line_no"], rel=1e-12)
+    assert not problems, "\n".join(problems)
