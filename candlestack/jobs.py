@@ -321,7 +321,7 @@ def upside_downside_ratio_complete(spark, tables_dir):
 
 
 def upside_downside_ratio_as_written(spark, tables_dir):
-    """The ratio with the original signed downside and first-company rule."""
+    """The legacy ratio: signed downside, the first company's gains counted as downside."""
     return returns.upside_downside_ratio_as_written(_bars(spark, tables_dir))
 
 
@@ -355,7 +355,7 @@ def feature_table(spark, tables_dir):
 
 
 def feature_table_as_written(spark, tables_dir):
-    """Features as the original notebook built them: yearly resets, zeros for NULLs."""
+    """Legacy feature layout: yearly resets, momentum 0, fifteen-bar IMI, zeros for NULLs."""
     return features.feature_table_as_written(_bars(spark, tables_dir))
 
 
@@ -396,7 +396,7 @@ def forecast_next_close(spark, tables_dir):
 
 
 def forecast_as_written(spark, tables_dir):
-    """The forecast as originally run: zero-filled yearly features, Spark's random split."""
+    """The legacy forecast run: zero-filled yearly features, Spark's random split."""
     return forecasting.forecast_as_written(_bars(spark, tables_dir))["predictions"]
 
 

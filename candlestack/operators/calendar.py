@@ -21,7 +21,7 @@ def weekly_mean(bars: DataFrame, as_written: bool = False) -> DataFrame:
 
     The year is the ISO week-numbering year, so 2019-12-30 is in week 1 of
     2020.  ``as_written=True`` pairs the calendar year with the ISO week
-    number, as the original notebook did, which files 2019-12-30 under
+    number (the legacy layout), which files 2019-12-30 under
     2019 week 1 together with early January 2019.
     """
     year = F.year("date") if as_written else F.extract(F.lit("YEAROFWEEK"), F.col("date"))

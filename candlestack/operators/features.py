@@ -82,7 +82,7 @@ def feature_table(bars: DataFrame, with_mfi: bool = False) -> DataFrame:
 
 
 def feature_table_as_written(bars: DataFrame) -> DataFrame:
-    """Features as the original notebook builds them.
+    """Features in the legacy layout.
 
     Lags, label and volatility restart every calendar year, momentum is the
     constant 0, the index uses a fifteen-bar frame over the whole series,

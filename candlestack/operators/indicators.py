@@ -43,7 +43,7 @@ def with_series_helpers(bars: DataFrame, series=None) -> DataFrame:
     ``_chg`` is close minus the previous close.  ``_pos_flow`` and
     ``_neg_flow`` carry a bar's money flow (typical price x volume) when the
     typical price rose or fell from the previous bar, else 0; the ``_raw``
-    pair uses the undivided typical price of the original notebook.
+    pair uses the undivided typical price of the legacy variant.
     Unused helpers are pruned by the optimizer.
     """
     series = series or series_window()
@@ -128,7 +128,7 @@ def money_flow_index(n: int = 14, series=None) -> Column:
 
 
 def money_flow_index_as_written(n: int = 14, series=None) -> Column:
-    """The original notebook's variant: ``n + 1`` bars, an undivided typical
+    """The legacy variant: ``n + 1`` bars, an undivided typical
     price and 100 / (1 + P / N), NULL when N is 0."""
     series = series or series_window()
     frame = last_bars(n + 1, series)

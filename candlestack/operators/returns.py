@@ -122,7 +122,7 @@ def upside_downside_ratio_complete(bars: DataFrame) -> DataFrame:
 
 
 def upside_downside_ratio_as_written(bars: DataFrame) -> DataFrame:
-    """The ratio with the original notebook's sign handling.
+    """The ratio with the legacy sign handling.
 
     Only dates on which every company has a bar count.  The first company
     (least name) is tested with ``> 0`` for the downside, so its gains

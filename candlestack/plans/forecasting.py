@@ -73,11 +73,11 @@ def time_split_forecast(bars: DataFrame, train_fraction: float = 0.8) -> DataFra
 
 
 def forecast_as_written(bars: DataFrame, seed: int = 42) -> dict[str, DataFrame]:
-    """The original notebook's run: year-reset, zero-filled features and
+    """The legacy forecast run: year-reset, zero-filled features and
     Spark's own seeded 80/20 ``randomSplit``.
 
     ``randomSplit`` membership depends on partitioning, so results are
-    reproducible only for a fixed input layout, as in the original.
+    reproducible only for a fixed input layout.
     """
     feats = feature_table_as_written(bars)
     train, test = feats.randomSplit([0.8, 0.2], seed=seed)

@@ -13,7 +13,7 @@ from candlestack.operators.curate import CURRENT_BARS_CTE
 from candlestack.operators.indicators import indicator_panel, series_window
 from candlestack.operators.profile import head_tail, summary_stats
 
-# The analysis range used by the original reports, both ends inclusive.
+# Default analysis range of the company and market reports, both ends inclusive.
 REPORT_START = dt.date(2019, 4, 18)
 REPORT_END = dt.date(2019, 5, 16)
 

@@ -21,7 +21,7 @@ BAR_ROWS_SCHEMA = (
 # Schema of raw lines of arrived CSV files (DDL).
 CSV_LINES_SCHEMA = "file_name string, line_no int, line string, received_at timestamp_ntz"
 
-# Schemas of the reference tables (DDL).
+# Schemas of the dimension tables (DDL).
 COMPANIES_SCHEMA = (
     "company_id bigint, company_name string, file_stem string, listed_on date, delisted_on date"
 )

@@ -19,6 +19,7 @@ from tests.conftest import data_dir
 
 
 def _feature_frame(spark, n_rows, n_companies=3, seed=0, noise=0.0):
+    """Made-up feature rows whose label is an exact linear function of them."""
     rng = np.random.default_rng(seed)
     coef = rng.normal(size=len(FEATURES))
     rows = []
