@@ -64,8 +64,8 @@ def latest_members_fn(member: list[str], member_cols: dict[str, str],
     """Build the ``applyInPandasWithState`` function for one job.
 
     ``result(key, members)`` turns a group's current members (dicts by
-    column) into output rows; ``keep`` optionally trims the members held in
-    state.
+    column) into output rows; ``keep`` then optionally trims the members
+    held in state for later batches.
     """
     cols = list(member_cols)
     member_idx = [cols.index(c) for c in member]
@@ -79,10 +79,11 @@ def latest_members_fn(member: list[str], member_cols: dict[str, str],
             columns = [[_clean(v) for v in b[c].tolist()] for c in cols]
             merge_latest(members, zip(*columns), member_idx, version_idx)
         rows = [dict(zip(cols, r)) for r in members.values()]
+        out = result(key, rows)
         if keep is not None:
             rows = keep(rows)
         state.update(tuple([r[c] for r in rows] for c in cols))
-        yield result(key, rows)
+        yield out
 
     return step
 
