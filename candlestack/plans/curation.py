@@ -3,8 +3,7 @@
 Every job can curate ``bar_rows`` on the fly, but a desk that runs many
 reports over the same loads curates once and stores the result.  The table
 is written partitioned by year, so reports over a date range read only the
-years they need (partition pruning) and a late restatement rewrites only
-its year.
+years they need (partition pruning).
 """
 
 from __future__ import annotations
@@ -24,17 +23,11 @@ CURRENT_TABLE_SCHEMA = (
 
 def write_current_bars(spark: SparkSession, tables_dir: str, target: str) -> None:
     """Curate ``bar_rows`` of ``tables_dir`` and store the current table at
-    ``target`` (Parquet, one folder per year).  An existing table is
-    replaced year by year: only years present in the new table are
-    rewritten."""
+    ``target`` (Parquet, one folder per year).  ``target`` must not exist
+    yet: each curation is a new version in its own folder, and nothing
+    already stored is replaced."""
     bars = current_bars(tables.bar_rows(spark, tables_dir)).withColumn("year", F.year("date"))
-    (
-        bars.repartition("year", "company_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(target)
-    )
+    bars.repartition("year", "company_name").write.mode("errorifexists").partitionBy("year").parquet(target)
 
 
 def read_current_bars(spark: SparkSession, target: str) -> DataFrame:
