@@ -1,13 +1,19 @@
-"""One least-squares linear model per company.
-
-Fitting is grouped by company with ``applyInPandas``: each group is one
-company's training rows, at most one per trading day, so a group is
-bounded by the calendar however large the raw tables grow.  Inside the
-group numpy solves the least-squares problem with an SVD on centred and
-scaled columns (well conditioned even though the lagged prices are nearly
-collinear), returning the minimum-norm solution when columns are
-dependent, which still attains the least squared error.  Scoring and
-metrics are plain Spark expressions.
+"""One least-squares linear model per company, fitted as a distributed
+tall-skinny QR.
+
+A company's training rows are split by calendar year.  Each (company,
+year) chunk is factored in its own task: the QR decomposition of
+``[1, features, label]`` yields a small triangular factor R (21 x 21 for 19
+features) that holds everything least squares needs from those rows.
+Stacking a company's factors and factoring them again gives the factor of
+all its rows, from which the coefficients follow with one small
+least-squares solve.  No task ever holds more than one company-year of
+rows or a company's stack of factors, however large the inputs grow, and
+QR keeps the accuracy of a direct solve (errors grow with the condition
+number of the data, not its square, which matters because lagged prices
+are nearly collinear).  Dependent columns are handled by a minimum-norm
+solve, which still attains the least squared error.  Scoring and metrics
+are plain Spark expressions.
 """
 
 from __future__ import annotations
@@ -21,43 +27,65 @@ from candlestack.operators.features import FEATURES
 
 MIN_TRAIN_ROWS = 20
 
-
 MODEL_SCHEMA = "company_name string, n_train long, intercept double, coefficients array<double>"
 
+FACTOR_SCHEMA = "company_name string, chunk int, n long, r array<array<double>>"
 
-def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
-    """Intercept and coefficients minimising ||y - b0 - X b||^2."""
-    mx = x.mean(axis=0)
-    my = y.mean()
-    xc = x - mx
-    scale = np.sqrt((xc * xc).mean(axis=0))
-    scale[scale == 0] = 1.0
-    beta_s, *_ = np.linalg.lstsq(xc / scale, y - my, rcond=None)
-    beta = beta_s / scale
-    return float(my - mx @ beta), beta
 
+def _factor(a: np.ndarray) -> np.ndarray:
+    """Triangular factor R of ``a`` (rows of [1, x, y])."""
+    return np.linalg.qr(a, mode="r")
 
-def _fitter(features: list[str], min_rows: int):
-    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) < min_rows:
-            return pd.DataFrame(columns=["company_name", "n_train", "intercept", "coefficients"])
+
+def solve_factor(r: np.ndarray) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients from the factor of [1, x, y]: the least
+    squares solution of R[:, :-1] b = R[:, -1]."""
+    b, *_ = np.linalg.lstsq(r[:, :-1], r[:, -1], rcond=None)
+    return float(b[0]), b[1:]
+
+
+def _chunk_factor_fn(features: list[str]):
+    def factor(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[features].to_numpy(dtype=float)
         y = pdf["label"].to_numpy(dtype=float)
-        b0, beta = least_squares(x, y)
+        a = np.column_stack([np.ones(len(pdf)), x, y])
+        r = _factor(a)
+        return pd.DataFrame({"company_name": [key[0]], "chunk": [int(key[1])], "n": [len(pdf)],
+                             "r": [[row.tolist() for row in r]]})
+
+    return factor
+
+
+def chunk_factors(rows: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """QR factor of each company's rows of each calendar year."""
+    features = features or FEATURES
+    keyed = rows.select("company_name", F.year("date").alias("chunk"), "label", *features)
+    return keyed.groupBy("company_name", "chunk").applyInPandas(_chunk_factor_fn(features), FACTOR_SCHEMA)
+
+
+def _stack(pdf: pd.DataFrame) -> np.ndarray:
+    return np.vstack([np.asarray([np.asarray(row, dtype=float) for row in r]) for r in pdf["r"]])
+
+
+def _combine_fn(min_rows: int):
+    def combine(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        n = int(pdf["n"].sum())
+        if n < min_rows:
+            return pd.DataFrame(columns=["company_name", "n_train", "intercept", "coefficients"])
+        b0, beta = solve_factor(_factor(_stack(pdf)))
         return pd.DataFrame(
-            {"company_name": [key[0]], "n_train": [len(pdf)], "intercept": [b0], "coefficients": [beta.tolist()]}
+            {"company_name": [key[0]], "n_train": [n], "intercept": [b0], "coefficients": [beta.tolist()]}
         )
 
-    return fit
+    return combine
 
 
 def fit_regression(train: DataFrame, features: list[str] | None = None,
                    min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Per company with at least ``min_rows`` training rows: n_train,
     intercept and coefficients in feature order."""
-    features = features or FEATURES
-    rows = train.select("company_name", "label", *features)
-    return rows.groupBy("company_name").applyInPandas(_fitter(features, min_rows), MODEL_SCHEMA)
+    factors = chunk_factors(train, features)
+    return factors.groupBy("company_name").applyInPandas(_combine_fn(min_rows), MODEL_SCHEMA)
 
 
 def linear_prediction(features: list[str]) -> Column:
@@ -99,44 +127,48 @@ def regression_metrics(predictions: DataFrame, keep_n_train: DataFrame | None =
     return out
 
 
-def _walk_forward(features: list[str], min_rows: int):
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        years = pd.DatetimeIndex(pdf["date"]).year.to_numpy()
-        x_all = pdf[features].to_numpy(dtype=float)
-        y_all = pdf["label"].to_numpy(dtype=float)
-        out = []
-        for yr in np.unique(years):
-            train = years < yr
-            if train.sum() < min_rows:
-                continue
-            b0, beta = least_squares(x_all[train], y_all[train])
-            now = years == yr
-            out.append(
-                pd.DataFrame(
-                    {
-                        "company_name": key[0],
-                        "date": pdf["date"].to_numpy()[now],
-                        "label": y_all[now],
-                        "prediction": b0 + x_all[now] @ beta,
-                    }
-                )
-            )
-        if not out:
-            return pd.DataFrame(columns=["company_name", "date", "label", "prediction"])
-        return pd.concat(out, ignore_index=True)
-
-    return run
+WALK_FORWARD_MODEL_SCHEMA = (
+    "company_name string, year int, n_train long, intercept double, coefficients array<double>"
+)
+
+
+def _walk_forward_fn(min_rows: int):
+    def models(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("chunk")
+        out = {"company_name": [], "year": [], "n_train": [], "intercept": [], "coefficients": []}
+        acc, n = None, 0
+        for _, row in pdf.iterrows():
+            # The model for this year uses the factor of every earlier year.
+            if acc is not None and n >= min_rows:
+                b0, beta = solve_factor(acc)
+                out["company_name"].append(key[0])
+                out["year"].append(int(row["chunk"]))
+                out["n_train"].append(n)
+                out["intercept"].append(b0)
+                out["coefficients"].append(beta.tolist())
+            r = np.asarray([np.asarray(v, dtype=float) for v in row["r"]])
+            acc = r if acc is None else _factor(np.vstack([acc, r]))
+            n += int(row["n"])
+        return pd.DataFrame(out) if out["year"] else pd.DataFrame(columns=list(out))
+
+    return models
 
 
 def walk_forward_forecast(features_df: DataFrame, features: list[str] | None = None,
                           min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Refit each company's model every calendar year on all its earlier rows
-    and predict that year's rows."""
+    and predict that year's rows.
+
+    Year factors are computed once; a company's models for successive years
+    come from folding its year factors in order, and predictions are a join
+    of the rows with their year's model.
+    """
     features = features or FEATURES
-    rows = features_df.select("company_name", "date", "label", *features)
-    schema = "company_name string, date date, label double, prediction double"
-    return rows.groupBy("company_name").applyInPandas(_walk_forward(features, min_rows), schema)
+    factors = chunk_factors(features_df, features)
+    models = factors.groupBy("company_name").applyInPandas(_walk_forward_fn(min_rows), WALK_FORWARD_MODEL_SCHEMA)
+    rows = features_df.select("company_name", "date", F.year("date").alias("year"), "label", *features)
+    scored = rows.join(models, ["company_name", "year"])
+    return scored.select("company_name", "date", "label", linear_prediction(features).alias("prediction"))
 
 
 def assemble_features(rows: DataFrame, features: list[str] | None = None) -> DataFrame:
