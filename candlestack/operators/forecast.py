@@ -1,19 +1,19 @@
 """One least-squares linear model per company, fitted as a distributed
 tall-skinny QR.
 
-A company's training rows are split by calendar year.  Each (company,
-year) chunk is factored in its own task: the QR decomposition of
+Every input partition factors its own rows map-side, before any shuffle:
+for each (company, year) it holds, the QR decomposition of
 ``[1, features, label]`` yields a small triangular factor R (21 x 21 for 19
-features) that holds everything least squares needs from those rows.
-Stacking a company's factors and factoring them again gives the factor of
+features) that keeps everything least squares needs from those rows, like
+a partial aggregate.  Only these factors are shuffled to the company;
+stacking a company's factors and factoring them again gives the factor of
 all its rows, from which the coefficients follow with one small
-least-squares solve.  No task ever holds more than one company-year of
-rows or a company's stack of factors, however large the inputs grow, and
-QR keeps the accuracy of a direct solve (errors grow with the condition
-number of the data, not its square, which matters because lagged prices
-are nearly collinear).  Dependent columns are handled by a minimum-norm
-solve, which still attains the least squared error.  Scoring and metrics
-are plain Spark expressions.
+least-squares solve.  No task ever holds a company's rows, only the rows of
+its input partition or a stack of factors, and QR keeps the accuracy of a
+direct solve (errors grow with the condition number of the data, not its
+square, which matters because lagged prices are nearly collinear).
+Dependent columns are handled by a minimum-norm solve, which still attains
+the least squared error.  Scoring and metrics are plain Spark expressions.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ MIN_TRAIN_ROWS = 20
 
 MODEL_SCHEMA = "company_name string, n_train long, intercept double, coefficients array<double>"
 
-FACTOR_SCHEMA = "company_name string, chunk int, n long, r array<array<double>>"
+FACTOR_SCHEMA = "company_name string, chunk int, n long, width int, r array<double>"
 
 
 def _factor(a: np.ndarray) -> np.ndarray:
@@ -44,27 +44,38 @@ def solve_factor(r: np.ndarray) -> tuple[float, np.ndarray]:
     return float(b[0]), b[1:]
 
 
-def _chunk_factor_fn(features: list[str]):
-    def factor(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[features].to_numpy(dtype=float)
-        y = pdf["label"].to_numpy(dtype=float)
-        a = np.column_stack([np.ones(len(pdf)), x, y])
-        r = _factor(a)
-        return pd.DataFrame({"company_name": [key[0]], "chunk": [int(key[1])], "n": [len(pdf)],
-                             "r": [[row.tolist() for row in r]]})
+def _partial_factors_fn(features: list[str]):
+    width = len(features) + 2
 
-    return factor
+    def factors(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            years = pd.to_datetime(pdf["date"]).dt.year.to_numpy()
+            a = np.column_stack([np.ones(len(pdf)), pdf[features].to_numpy(dtype=float),
+                                 pdf["label"].to_numpy(dtype=float)])
+            out = {"company_name": [], "chunk": [], "n": [], "width": [], "r": []}
+            for (name, year), idx in pdf.groupby([pdf["company_name"], years]).indices.items():
+                out["company_name"].append(name)
+                out["chunk"].append(int(year))
+                out["n"].append(len(idx))
+                out["width"].append(width)
+                out["r"].append(_factor(a[idx]).ravel().tolist())
+            yield pd.DataFrame(out)
+
+    return factors
 
 
 def chunk_factors(rows: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """QR factor of each company's rows of each calendar year."""
+    """Partial QR factors of the rows: one per (company, year) in each input
+    batch, computed where the rows are, with no shuffle."""
     features = features or FEATURES
-    keyed = rows.select("company_name", F.year("date").alias("chunk"), "label", *features)
-    return keyed.groupBy("company_name", "chunk").applyInPandas(_chunk_factor_fn(features), FACTOR_SCHEMA)
+    keyed = rows.select("company_name", "date", "label", *features)
+    return keyed.mapInPandas(_partial_factors_fn(features), FACTOR_SCHEMA)
 
 
-def _stack(pdf: pd.DataFrame) -> np.ndarray:
-    return np.vstack([np.asarray([np.asarray(row, dtype=float) for row in r]) for r in pdf["r"]])
+def _unflatten(pdf: pd.DataFrame) -> list[np.ndarray]:
+    return [np.asarray(r, dtype=float).reshape(-1, int(w)) for r, w in zip(pdf["r"], pdf["width"])]
 
 
 def _combine_fn(min_rows: int):
@@ -72,7 +83,7 @@ def _combine_fn(min_rows: int):
         n = int(pdf["n"].sum())
         if n < min_rows:
             return pd.DataFrame(columns=["company_name", "n_train", "intercept", "coefficients"])
-        b0, beta = solve_factor(_factor(_stack(pdf)))
+        b0, beta = solve_factor(_factor(np.vstack(_unflatten(pdf))))
         return pd.DataFrame(
             {"company_name": [key[0]], "n_train": [n], "intercept": [b0], "coefficients": [beta.tolist()]}
         )
@@ -134,21 +145,20 @@ WALK_FORWARD_MODEL_SCHEMA = (
 
 def _walk_forward_fn(min_rows: int):
     def models(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
         out = {"company_name": [], "year": [], "n_train": [], "intercept": [], "coefficients": []}
         acc, n = None, 0
-        for _, row in pdf.iterrows():
-            # The model for this year uses the factor of every earlier year.
+        for year, part in pdf.groupby("chunk", sort=True):
+            # The model for this year uses the factors of every earlier year.
             if acc is not None and n >= min_rows:
                 b0, beta = solve_factor(acc)
                 out["company_name"].append(key[0])
-                out["year"].append(int(row["chunk"]))
+                out["year"].append(int(year))
                 out["n_train"].append(n)
                 out["intercept"].append(b0)
                 out["coefficients"].append(beta.tolist())
-            r = np.asarray([np.asarray(v, dtype=float) for v in row["r"]])
-            acc = r if acc is None else _factor(np.vstack([acc, r]))
-            n += int(row["n"])
+            stack = _unflatten(part) if acc is None else [acc, *_unflatten(part)]
+            acc = _factor(np.vstack(stack))
+            n += int(part["n"].sum())
         return pd.DataFrame(out) if out["year"] else pd.DataFrame(columns=list(out))
 
     return models
