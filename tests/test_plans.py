@@ -31,3 +31,30 @@ def test_current_versions_are_reduced_before_the_shuffle(spark):
 def test_period_join_is_an_equi_join(spark):
     plan = _plan(jobs.period_average(spark, data_dir("sf0.001")))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_least_squares_shuffles_factors_not_rows(spark):
+    from candlestack.operators.curate import current_bars
+    from candlestack.operators.features import feature_table
+    from candlestack.operators.forecast import fit_regression
+    from candlestack.sources import tables
+
+    feats = feature_table(current_bars(tables.bar_rows(spark, data_dir("sf0.001"))))
+    plan = _plan(fit_regression(feats))
+    # Below the factoring step sit only the two shuffles of the feature
+    # table (curation and the company window); above it, one shuffle of
+    # factors to their company.
+    below = plan[plan.index("MapInPandas"):]
+    above = plan[: plan.index("MapInPandas")]
+    assert below.count("Exchange hashpartitioning") == 2
+    assert above.count("Exchange hashpartitioning") == 1
+
+
+def test_broadcast_only_under_the_bound(spark):
+    from candlestack.operators.sizing import broadcast_if_small
+
+    small = spark.range(10)
+    hinted = broadcast_if_small(small, max_rows=100)
+    unhinted = broadcast_if_small(small, max_rows=5)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()
