@@ -87,3 +87,15 @@ def test_job_matches_reference_sql(spark, scale, job, sql, key):
     want = rows_of_duck(duck(tables_dir), sql)
     problems = diff_rows(got, want, key)
     assert not problems, "\n".join(problems)
+
+
+def test_return_correlation_with_many_blocks(spark, monkeypatch):
+    from candlestack.operators import correlation as corr_module
+
+    # Four companies per block: the block-pair path used for large universes.
+    monkeypatch.setattr(corr_module, "BLOCK_SIZE", 4)
+    tables_dir = data_dir("sf0.01")
+    got = rows_of_spark(jobs.return_correlation_matrix(spark, tables_dir))
+    want = rows_of_duck(duck(tables_dir), correlation.RETURN_CORRELATION_MATRIX_SQL)
+    problems = diff_rows(got, want, ["company_a", "company_b"])
+    assert not problems, "\n".join(problems)
