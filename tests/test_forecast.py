@@ -168,3 +168,25 @@ def test_mllib_linear_regression_agrees_with_grouped_fit(spark):
     assert max(abs(mllib[d] - ours[d]) for d in ours) <= 1e-3 * scale
     vectors = assemble_features(test).first()
     assert len(vectors.features) == len(FEATURES)
+
+
+def test_fits_from_many_partial_factors(spark):
+    tables_dir = data_dir("sf0.01")
+    feats = with_split(feature_table(current_bars(tables.bar_rows(spark, tables_dir)))).where("split = 'train'")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Tiny Arrow batches split every company-year into several partial factors.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        models = {r.company_name: r for r in fit_regression(feats).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    train = feats.toPandas()
+    for name, m in models.items():
+        part = train[train.company_name == name]
+        x = np.column_stack([np.ones(len(part)), part[FEATURES].to_numpy(float)])
+        y = part["label"].to_numpy(float)
+        best, *_ = np.linalg.lstsq(x, y, rcond=None)
+        sse_best = float(np.sum((y - x @ best) ** 2))
+        sse_ours = float(np.sum((y - x @ np.concatenate([[m.intercept], m.coefficients])) ** 2))
+        assert m.n_train == len(part)
+        assert sse_ours <= sse_best * (1 + 1e-6) + 1e-9, name

@@ -99,3 +99,17 @@ def test_return_correlation_with_many_blocks(spark, monkeypatch):
     want = rows_of_duck(duck(tables_dir), correlation.RETURN_CORRELATION_MATRIX_SQL)
     problems = diff_rows(got, want, ["company_a", "company_b"])
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("job,sql,key", [c for c in CASES if c[0] in {
+    "period_average", "period_scorecard", "cross_symbol_corr", "universe_coverage", "load_universe"}])
+def test_joins_without_broadcast(spark, monkeypatch, job, sql, key):
+    from candlestack.operators import sizing
+
+    # A bound of zero rows: every dimension table takes the shuffle join.
+    monkeypatch.setattr(sizing.broadcast_if_small, "__defaults__", (0,))
+    tables_dir = data_dir("odd")
+    got = rows_of_spark(getattr(jobs, job)(spark, tables_dir))
+    want = rows_of_duck(duck(tables_dir), sql)
+    problems = diff_rows(got, want, key)
+    assert not problems, "\n".join(problems)
