@@ -206,7 +206,7 @@ def _links(texts: DataFrame, near: DataFrame, size: int, percent: int) -> DataFr
 
     wanted = near.select("node").distinct()
     some = possibly_in(texts, "_row", key_filter(wanted, "node")).select(F.col("_row").alias("node"), "text")
-    some = some.join(wanted, "node", "left_semi").mapInArrow(sets, "node bigint, shingles binary")
+    some = some.mapInArrow(sets, "node bigint, shingles binary")
     count = near.groupBy("hub").agg(F.count("*").alias("met"))
     near = join_groups(near, count, "hub", "met", max(1, near.count())).withColumn("blocks", F.ceil(F.col("met") / BLOCK))
     own = F.pmod(F.xxhash64("node"), "blocks")

@@ -20,14 +20,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Path of a new folder in the session's shared checkpoint folder."""
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    return f"{root}/tables/{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet to the session's shared checkpoint
     folder and read back, so later steps neither recompute it nor depend on
     the executors that made it."""
-    root = df.sparkSession.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-    path = f"{root}/tables/{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -39,24 +44,28 @@ def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.shiftrightunsigned(key, 6), F.lit(FILTER_ROWS))
+def _place(key: str) -> tuple[Column, Column]:
+    """Row and bit of a key in a filter."""
+    code = F.xxhash64(key)
+    return F.pmod(F.shiftrightunsigned(code, 6), F.lit(FILTER_ROWS)), code.bitwiseAND(63).cast("int")
 
 
 def key_filter(keys: DataFrame, key: str) -> DataFrame:
-    """A fixed-size set of the 64-bit hashes in column ``key``.
+    """A fixed-size set of the values in column ``key``.
 
-    It may admit hashes that are not in the set, never the reverse; an exact
+    It may admit values that are not in the set, never the reverse; an exact
     join or grouping follows wherever it is used.
     """
-    bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
-    return keys.groupBy(_slot(F.col(key)).alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    slot, bit = _place(key)
+    keys = keys.select(slot.alias("_slot"), bit.alias("_bit"))
+    return keys.groupBy("_slot").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
 
 
 def possibly_in(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
-    """Rows whose hash ``key`` is in a key filter; its size is fixed, so it is broadcast."""
-    found = df.join(F.broadcast(members), _slot(F.col(key)) == F.col("_slot"))
-    return found.where(F.expr(f"getbit(_bits, cast({key} & 63 as int)) = 1")).drop("_slot", "_bits")
+    """Rows whose ``key`` is in a key filter; its size is fixed, so it is broadcast."""
+    slot, bit = _place(key)
+    found = df.withColumn("_bit", bit).join(F.broadcast(members), slot == F.col("_slot"))
+    return found.where("getbit(_bits, _bit) = 1").select(*df.columns)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:

@@ -191,3 +191,14 @@ def windows(codes: np.ndarray, size: int) -> np.ndarray:
     for j in range(1, size):
         total += codes[j : n + j] * weights[j]
     return mixed(total)
+
+
+def stems(data: np.ndarray, words: Words, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of each word; the word's own hash if it is shorter."""
+    up, _ = _scales(size)
+    length = words.end - words.start
+    total = np.zeros(len(length), np.uint64)
+    for j in range(size):
+        inside = length > j
+        total[inside] += _CODES[_LOWER[data[words.start[inside] + j]]] * up[j]
+    return mixed(total)
