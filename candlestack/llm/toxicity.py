@@ -140,6 +140,8 @@ def _calibrate(best: np.ndarray, log_length: np.ndarray, toxic: np.ndarray, clea
         slope = design.T @ (toxic - (toxic + clean) * p) - 0.01 * w
         curve = (design * ((toxic + clean) * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(3)
         w = w + np.clip(np.linalg.solve(curve, slope), -1, 1)
+        # By the extreme-value law, length counts against a text, and no more than the score counts for it.
+        w[1] = np.clip(w[1], -max(w[0], 0.0), 0.0)
     return tuple(w.tolist())
 
 

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlestack.llm import decontamination, exact_duplicates, near_duplicates, packing
+from candlestack.llm import decontamination, exact_duplicates, near_duplicates, packing, toxicity
 from candlestack.llm.tables import numbered, read_table, stored
 
 
@@ -21,6 +21,13 @@ def _staying(docs: DataFrame, marks: DataFrame) -> DataFrame:
     return numbered(docs).join(gone, "_row", "left_anti").select(*docs.columns)
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents go that are more likely toxic than not, by a model learnt from all labels."""
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    score = toxicity.toxicity(model, spark)("text")["score"]
+    return docs.withColumn("_toxic", score > 0.5).where("not _toxic").select(*docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of equal texts stays."""
     return _staying(docs, exact_duplicates.marked_duplicates(docs))
@@ -42,6 +49,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("drop toxic documents", drop_toxic),
     ("drop exact copies", drop_exact_copies),
     ("drop near copies", drop_near_copies),
     ("drop benchmark passages", drop_benchmark_passages),
