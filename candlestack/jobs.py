@@ -115,6 +115,16 @@ def trading_gaps(spark, tables_dir):
     return profile.trading_gaps(_bars(spark, tables_dir))
 
 
+def trading_halts(spark, tables_dir):
+    """Stretches of five or more weekdays on which a company has no bar."""
+    return profile.trading_halts(_bars(spark, tables_dir))
+
+
+def intraday_range_stats(spark, tables_dir):
+    """Per company and month: mean and greatest daily range relative to the close."""
+    return profile.intraday_range_stats(_bars(spark, tables_dir))
+
+
 # Correlation ---------------------------------------------------------------
 
 def column_corr(spark, tables_dir):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from candlestack.functions.columns import NUMERIC_COLUMNS, is_missing, nan_to_null
 from candlestack.operators.curate import CURRENT_BARS_CTE
-from candlestack.operators.sizing import broadcast_if_small
 
 # Quarantine reasons, in the order they are tested.
 QUALITY_REASONS = ["missing_key", "missing_value", "nonpositive_price", "bad_range", "negative_volume"]
@@ -106,13 +105,11 @@ def universe_coverage(bars: DataFrame, companies: DataFrame) -> DataFrame:
     status is ``no_bars`` for a listed company without bars, ``not_listed``
     for bars of a company missing from the list, else ``ok``.  A company
     listed twice is represented by its least company_id.  Bars are
-    aggregated once per company (with the listing dates broadcast when the
-    list is small) and then full-outer-joined with the list.
+    aggregated once per company and then full-outer-joined with the list.
     """
     listing = companies.groupBy("company_name").agg(
         F.min_by(F.struct("company_id", "listed_on", "delisted_on"), F.col("company_id")).alias("c")
     ).select("company_name", "c.company_id", "c.listed_on", "c.delisted_on")
-    listing = broadcast_if_small(listing)
     d = F.col("date")
     outside = (d < F.col("listed_on")) | (d > F.col("delisted_on"))
     per_company = bars.select("company_name", "date").join(listing, "company_name", "left").groupBy(

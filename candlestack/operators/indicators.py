@@ -59,11 +59,11 @@ def with_series_helpers(bars: DataFrame, series=None) -> DataFrame:
     return bars.select(*cols, *[e.alias(n) for e, n in zip(out, names)])
 
 
-def close_change(series=None, sign: int = 1) -> Column:
-    """close minus the previous close (``sign=-1``: previous minus close)."""
+def close_change(series=None, sign: int = 1, column: str = "close") -> Column:
+    """A value (close by default) minus the previous bar's (``sign=-1``: previous minus current)."""
     series = series or series_window()
-    prev = F.lag("close").over(series)
-    return (F.col("close") - prev) if sign > 0 else (prev - F.col("close"))
+    prev = F.lag(column).over(series)
+    return (F.col(column) - prev) if sign > 0 else (prev - F.col(column))
 
 
 def moving_average(column: str = "close", n: int = 5, series=None) -> Column:
@@ -88,7 +88,7 @@ def rolling_volatility(n: int = 4, series=None) -> Column:
 
 def _index(gain: Column, loss: Column) -> Column:
     total = gain + loss
-    return F.try_divide(gain * F.lit(100.0), F.when(total != 0, total))
+    return F.try_divide(gain, F.when(total != 0, total)) * F.lit(100.0)
 
 
 def rsi(n: int = 14, series=None) -> Column:
@@ -141,8 +141,9 @@ def _per_bar(bars: DataFrame, name: str, expr: Column) -> DataFrame:
     return bars.select("company_name", "date", expr.alias(name))
 
 
-def day_change_table(bars: DataFrame, as_written: bool = False) -> DataFrame:
-    return _per_bar(bars, "close_change", close_change(sign=-1 if as_written else 1))
+def day_change_table(bars: DataFrame, as_written: bool = False, column: str = "close") -> DataFrame:
+    """Change of any bar column from the previous bar, named ``<column>_change``."""
+    return _per_bar(bars, f"{column}_change", close_change(sign=-1 if as_written else 1, column=column))
 
 
 def moving_average_table(bars: DataFrame, n: int = 5) -> DataFrame:

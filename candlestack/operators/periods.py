@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from candlestack.functions.columns import fraction_return
 from candlestack.operators.curate import CURRENT_BARS_CTE
-from candlestack.operators.sizing import broadcast_if_small
 
 
 def period_months(periods: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def period_months(periods: DataFrame) -> DataFrame:
 
 def bars_in_periods(bars: DataFrame, periods: DataFrame) -> DataFrame:
     """Every (period, bar) pair where the bar's date lies in the period."""
-    pm = broadcast_if_small(period_months(periods))
+    pm = period_months(periods)
     keyed = bars.withColumn("_month", F.trunc("date", "month"))
     joined = keyed.join(pm, "_month")
     return joined.where(F.col("date").between(F.col("start_date"), F.col("end_date"))).drop("_month")
@@ -46,10 +45,11 @@ def _earliest_latest():
     ]
 
 
-def period_average(bars: DataFrame, periods: DataFrame) -> DataFrame:
+def period_average(bars: DataFrame, periods: DataFrame, columns: tuple[str, ...] = ("open", "close")) -> DataFrame:
+    """Per period and company: bars, and the mean of each of ``columns`` as ``avg_<column>``."""
     pb = bars_in_periods(bars, periods)
     return pb.groupBy("period_id", "company_name").agg(
-        F.count(F.lit(1)).alias("n_bars"), F.avg("open").alias("avg_open"), F.avg("close").alias("avg_close")
+        F.count(F.lit(1)).alias("n_bars"), *[F.avg(c).alias(f"avg_{c}") for c in columns]
     )
 
 

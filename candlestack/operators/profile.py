@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.functions.columns import BAR_VALUE_COLUMNS, NUMERIC_COLUMNS
@@ -29,9 +29,12 @@ def gaps(bars: DataFrame) -> DataFrame:
 
 
 def mean_sampling_gap(bars: DataFrame) -> DataFrame:
-    g = gaps(bars)
-    return g.groupBy("company_name").agg(
-        F.avg("gap_days").alias("mean_gap_days"), F.count("gap_days").alias("n_gaps")
+    """Mean days between a company's consecutive bars: its gaps add up to the
+    days from its first bar to its last."""
+    span = F.datediff(F.max("date"), F.min("date"))
+    n_gaps = F.count(F.lit(1)) - 1
+    return bars.groupBy("company_name").agg(
+        (span / F.when(n_gaps > 0, n_gaps)).alias("mean_gap_days"), n_gaps.alias("n_gaps")
     )
 
 
@@ -46,6 +49,30 @@ def trading_gaps(bars: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
+def _weekdays_until(day) -> Column:
+    """Mondays to Fridays from Monday 1900-01-01 up to and including ``day``."""
+    days = F.datediff(day, F.lit("1900-01-01").cast("date"))
+    return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)) + 1, F.lit(5))
+
+
+def trading_halts(bars: DataFrame, min_weekdays: int = 5) -> DataFrame:
+    """Stretches of at least ``min_weekdays`` weekdays without a bar, between
+    two consecutive bars of a company; holidays count as weekdays."""
+    lost = _weekdays_until(F.date_sub("date", 1)) - _weekdays_until(F.col("prev_date"))
+    halts = gaps(bars).where(F.col("prev_date").isNotNull()).withColumn("weekdays_lost", lost.cast("int"))
+    return halts.where(F.col("weekdays_lost") >= min_weekdays).select(
+        "company_name", F.col("prev_date").alias("gap_start"), F.col("date").alias("gap_end"), "weekdays_lost"
+    )
+
+
+def intraday_range_stats(bars: DataFrame) -> DataFrame:
+    """Per company and month: mean and greatest (high - low) / close."""
+    daily = F.try_divide(F.col("high") - F.col("low"), F.when(F.col("close") != 0, F.col("close")))
+    return bars.groupBy("company_name", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.avg(daily).alias("mean_range"), F.max(daily).alias("max_range")
+    )
+
+
 def summary_stats(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min and max per company and column.
 

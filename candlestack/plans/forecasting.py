@@ -14,6 +14,7 @@ from candlestack.operators.features import (
     with_split,
     with_time_split,
 )
+from candlestack.sources.scratch import stored
 from candlestack.operators.forecast import (
     fit_regression,
     predict,
@@ -22,29 +23,16 @@ from candlestack.operators.forecast import (
 )
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """A table read by several later steps, computed once.
-
-    When the cluster names a checkpoint folder (``spark.checkpoint.dir``),
-    the table is checkpointed there: it is computed and written once, later
-    steps read it, and a lost executor does not recompute its lineage.
-    Without one the lazy plan is returned unchanged.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def forecast(features: DataFrame, split: DataFrame | None = None, names: list[str] | None = None,
              min_rows: int = 20) -> dict[str, DataFrame]:
     """Fit on the train rows, score the test rows, evaluate.
 
     ``split`` is the feature table with a ``split`` column; by default the
     reproducible hash split.  The split table feeds the fit, the scoring and
-    the metrics, so it is made reusable first.
+    the metrics, so it is written once and read back.
     """
     names = names or FEATURES
-    split = reusable(split if split is not None else with_split(features))
+    split = stored(split if split is not None else with_split(features))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     models = fit_regression(train, names, min_rows)

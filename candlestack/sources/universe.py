@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.operators.sizing import broadcast_if_small
 
 
 def load_universe(bar_rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Every bar row of a company on the list, with its company_id.
 
     Names match exactly.  Nothing is deduplicated: repeated rows and
-    overlapping downloads all stay, NaN stays NaN.  The company list is
-    broadcast when small; a name listed under two ids yields both.
+    overlapping downloads all stay, NaN stays NaN.  A name listed under two
+    ids yields both.
     """
-    listed = broadcast_if_small(companies.select("company_id", "company_name"))
+    listed = companies.select("company_id", "company_name")
     rows = bar_rows.where(F.col("company_name").isNotNull()).join(listed, "company_name")
     return rows.select(
         "company_id", "company_name", F.to_date("date").alias("date"),

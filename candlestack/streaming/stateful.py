@@ -11,9 +11,8 @@ rows into it and emits the group's new result.  Group state is bounded by
 the group's natural size (companies per date, days per month, the last
 bars of a company), never by the raw row volume.
 
-Versions compare as (loaded_at, file_name, line_no).  ``loaded_at`` travels
-as fixed-width text (yyyy-MM-dd HH:mm:ss.SSSSSS), whose text order is
-time order.  Groups are small, so the merge uses plain dictionaries rather
+Versions compare by their time, file and line.  Times without a zone travel
+as text, whose order is time order.  Groups are small, so the merge uses plain dictionaries rather
 than a pandas sort per group.
 """
 
@@ -23,21 +22,12 @@ import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 VERSION_COLUMNS = ["ver_ts", "ver_file", "ver_line"]
 
 
-def version_columns() -> list[Column]:
-    return [
-        F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ver_ts"),
-        F.col("file_name").alias("ver_file"),
-        F.col("line_no").alias("ver_line"),
-    ]
-
-
 def state_schema(member_cols: dict[str, str]) -> str:
     """DDL of a group's state: one array per member column."""
     return ", ".join(f"{c} array<{t}>" for c, t in member_cols.items())

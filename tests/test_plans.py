@@ -48,13 +48,3 @@ def test_least_squares_shuffles_factors_not_rows(spark):
     above = plan[: plan.index("MapInPandas")]
     assert below.count("Exchange hashpartitioning") == 2
     assert above.count("Exchange hashpartitioning") == 1
-
-
-def test_broadcast_only_under_the_bound(spark):
-    from candlestack.operators.sizing import broadcast_if_small
-
-    small = spark.range(10)
-    hinted = broadcast_if_small(small, max_rows=100)
-    unhinted = broadcast_if_small(small, max_rows=5)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()

@@ -34,7 +34,7 @@ def test_oscillators_stay_in_range(spark, series):
     bars = current_bars(spark.createDataFrame(_rows(series), SCHEMA))
     for r in indicators.indicator_panel(bars).collect():
         for v in (r.rsi, r.imi, r.mfi):
-            assert v is None or -1e-9 <= v <= 100 + 1e-9
+            assert v is None or 0 <= v <= 100
 
 
 @SETTINGS

@@ -103,13 +103,14 @@ def test_return_correlation_with_many_blocks(spark, monkeypatch):
 
 @pytest.mark.parametrize("job,sql,key", [c for c in CASES if c[0] in {
     "period_average", "period_scorecard", "cross_symbol_corr", "universe_coverage", "load_universe"}])
-def test_joins_without_broadcast(spark, monkeypatch, job, sql, key):
-    from candlestack.operators import sizing
-
-    # A bound of zero rows: every dimension table takes the shuffle join.
-    monkeypatch.setattr(sizing.broadcast_if_small, "__defaults__", (0,))
+def test_joins_without_broadcast(spark, job, sql, key):
     tables_dir = data_dir("odd")
-    got = rows_of_spark(getattr(jobs, job)(spark, tables_dir))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = rows_of_spark(getattr(jobs, job)(spark, tables_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     want = rows_of_duck(duck(tables_dir), sql)
     problems = diff_rows(got, want, key)
     assert not problems, "\n".join(problems)
