@@ -1,13 +1,15 @@
-"""Spark helpers shared by the corpus operators: stored intermediate tables,
-row numbers, fixed-size key filters and joins that spread hot groups."""
+"""Spark helpers shared by the corpus operators: row numbers, fixed-size key
+filters and joins that spread hot groups."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlestack.sources.scratch import new_folder, stored
+
+__all__ = ["join_groups", "key_filter", "new_folder", "numbered", "possibly_in", "read_table", "stored"]
+
 #: A group counts as hot when it holds more than this share of all rows, so
 #: there are never more than HOT_GROUPS hot groups to broadcast.
 HOT_GROUPS = 10_000
@@ -20,23 +22,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession) -> str:
-    """Path of a new folder in the session's shared checkpoint folder."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-    return f"{root}/tables/{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet to the session's shared checkpoint
-    folder and read back, so later steps neither recompute it nor depend on
-    the executors that made it."""
-    path = new_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
     """Number the rows of a table, so that repeated rows and null ids stay
     apart. The table must give the same rows in the same order each time it
