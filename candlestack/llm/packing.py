@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from candlestack.llm.tables import read_table
-from candlestack.llm.words import SPACED, find_pieces, first_alike, text_bytes
+from candlestack.llm.words import SPACED, find_pieces, first_alike, portions, text_bytes
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -229,7 +229,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = 1024, id_col:
             made += used
             held.clear()
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, 1)):
             if batch.num_rows:
                 p = _cut(*token_ids(batch.column(1), encoder), window)
                 held.append((batch.column(0).take(pa.array(p.pop("doc"))), p))

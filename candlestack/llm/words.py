@@ -8,6 +8,7 @@ bytes, read off running sums. No Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -92,6 +93,14 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def portions(batch: pa.RecordBatch, column: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with about ``size`` bytes of text each."""
+    length = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(length, dtype=np.int64) // size)) + 1
+    for a, b in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows]):
+        yield batch.slice(a, b - a)
+
+
 def _chunks(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, fold: np.ndarray):
     """Stretches of about CHUNK_BYTES that end where a word or a text ends:
     position, folded bytes, which of them lie in words, and the texts' bounds."""

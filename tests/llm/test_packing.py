@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from candlestack.llm.packing import best_fit_decreasing, encoder_of, pack_documents, token_ids
+from candlestack.llm.words import portions
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 ODD_TEXTS = [
@@ -71,3 +72,11 @@ def test_every_token_lies_in_one_piece(spark, tokenizer):
 
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), RANKS).count() == 0
+
+
+def test_portions_cover_a_batch():
+    texts = [None, "a" * 10, "", "b" * 25, "c", "d" * 9, None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["i", "t"])
+    parts = list(portions(batch, 1, 10))
+    assert len(parts) > 2 and [t for p in parts for t in p.column(1).to_pylist()] == texts
+    assert [p.num_rows for p in portions(batch.slice(0, 0), 1)] == [0]
