@@ -151,7 +151,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     Without any labels all scores are 0.5."""
     labels = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg((F.max(label_col) > 0).alias("toxic"))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    known = possibly_in(texts, "_id", key_filter(labels, "_id")).join(labels, "_id").select("text", "toxic")
+    likely = possibly_in(texts, "_id", key_filter(labels, "_id"))
+    # Labels may grow with the documents, so the plan does not rest on their fitting a broadcast.
+    known = likely.join(labels.hint("shuffle_hash"), "_id").select("text", "toxic")
     total = {r.toxic: r["count"] for r in labels.join(texts.select("_id"), "_id").groupBy("toxic").count().collect()}
     n_toxic, n_clean = total.get(True, 0), total.get(False, 0)
     counts = known.mapInArrow(_count, "code bigint, toxic bigint, clean bigint").groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -160,7 +162,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return Model(np.empty(0, np.uint64), np.empty(0), (0.0, 0.0, 0.0))
     order = np.argsort(tokens["code"].to_numpy().view(np.uint64))
     model = Model(tokens["code"].to_numpy().view(np.uint64)[order], tokens["score"].to_numpy()[order], (0.0, 0.0, 0.0))
-    bins = known.select(_extremes(model)("text").alias("x"), "toxic").groupBy("x.best", "x.log_length")
+    bins = likely.select("_id", _extremes(model)("text").alias("x")).join(labels, "_id").groupBy("x.best", "x.log_length")
     bins = bins.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")).toPandas()
     return model._replace(weights=_calibrate(*(bins[c].to_numpy(float) for c in ("best", "log_length", "bad", "good"))))
 
