@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candlestack.functions.columns import fraction_return
 from candlestack.operators.curate import CURRENT_BARS_CTE
+from candlestack.operators.ranking import with_bucket_offsets
 
 
 def period_months(periods: DataFrame) -> DataFrame:
@@ -93,11 +94,11 @@ def best_period_return(bars: DataFrame, periods: DataFrame) -> DataFrame:
 
 def period_leaderboard(bars: DataFrame, periods: DataFrame) -> DataFrame:
     """All companies with a non-NULL period return, ranked within each period."""
-    r = period_return(bars, periods).where(F.col("period_return").isNotNull())
-    w = Window.partitionBy("period_id").orderBy(F.col("period_return").desc(), F.col("company_name"))
-    return r.select(
-        "period_id", F.row_number().over(w).cast("int").alias("position"), "company_name", "period_return"
-    )
+    r = period_return(bars, periods).where(F.col("period_return").isNotNull()).select("period_id", "company_name", "period_return")
+    r = with_bucket_offsets(r, "period_id", "period_return", width=0.001)
+    w = Window.partitionBy("period_id", "_bucket").orderBy(F.col("period_return").desc(), F.col("company_name"))
+    position = (F.col("_above") + F.row_number().over(w)).cast("int")
+    return r.select("period_id", position.alias("position"), "company_name", "period_return")
 
 
 def period_volatility(bars: DataFrame, periods: DataFrame, n: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlestack.functions.columns import advancement, daily_return
 from candlestack.operators.curate import CURRENT_BARS_CTE
+from candlestack.operators.ranking import with_bucket_offsets
 
 
 def with_daily_return(bars: DataFrame) -> DataFrame:
@@ -49,16 +50,10 @@ def daily_return_ranks(bars: DataFrame) -> DataFrame:
     Ties share a rank; NULL returns get no rank.  ``n_ranked`` counts the
     date's non-NULL returns.
     """
-    r = daily_returns(bars)
-    by_date = Window.partitionBy("date")
-    ranked = Window.partitionBy("date").orderBy(F.col("daily_return").desc_nulls_last())
-    return r.select(
-        "company_name",
-        "date",
-        "daily_return",
-        F.when(F.col("daily_return").isNotNull(), F.rank().over(ranked)).cast("int").alias("return_rank"),
-        F.count("daily_return").over(by_date).alias("n_ranked"),
-    )
+    r = with_bucket_offsets(daily_returns(bars), "date", "daily_return", width=0.01)
+    inside = Window.partitionBy("date", "_bucket").orderBy(F.col("daily_return").desc())
+    rank = F.when(F.col("daily_return").isNotNull(), F.col("_above") + F.rank().over(inside))
+    return r.select("company_name", "date", "daily_return", rank.cast("int").alias("return_rank"), F.col("_total").alias("n_ranked"))
 
 
 def top_movers_daily(bars: DataFrame, k: int = 5) -> DataFrame:
