@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from candlestack.llm.tables import read_table, stored
-from candlestack.llm.words import LETTERS, Words, find_words, text_bytes, windows
+from candlestack.llm.words import LETTERS, Words, find_words, portions, text_bytes, windows
 
 #: Benchmark windows broadcast at a time (about 100 bytes each).
 BLOCK_WINDOWS = 1_000_000
@@ -85,6 +85,10 @@ def _finder(sets):
 
     @F.arrow_udf(FOUND)
     def find(texts: pa.Array, before: pa.Array) -> pa.Array:
+        parts = portions(pa.RecordBatch.from_arrays([texts, before], ["text", "before"]), 0)
+        return pa.concat_arrays([find_in(*part.columns) for part in parts])
+
+    def find_in(texts: pa.Array, before: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
         words = find_words(data, offsets, LETTERS)
         count = np.diff(words.first)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack.llm.tables import join_groups, key_filter, numbered, possibly_in, read_table, stored
-from candlestack.llm.words import SPACED, find_words, mixed, text_bytes, windows
+from candlestack.llm.words import SPACED, find_words, mixed, portions, text_bytes, windows
 
 CHUNKS, PER_CHUNK = 8, 6
 VALUES = CHUNKS * PER_CHUNK
@@ -80,6 +80,10 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 def _sketch(size: int):
     @F.arrow_udf("struct<n: bigint, code: bigint, signature: binary>")
     def sketch(texts: pa.Array) -> pa.Array:
+        parts = portions(pa.RecordBatch.from_arrays([texts], ["text"]), 0)
+        return pa.concat_arrays([sketch_of(part.column(0)) for part in parts])
+
+    def sketch_of(texts: pa.Array) -> pa.Array:
         shingles, offsets = shingle_sets(texts, size)
         n = np.diff(offsets)
         some = np.flatnonzero(n)
@@ -199,7 +203,7 @@ def _links(texts: DataFrame, near: DataFrame, size: int, percent: int) -> DataFr
     """Links within each hub's neighbourhood, compared block by block on full sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, 1)):
             shingles, at = shingle_sets(batch.column(1), size)
             rows = [shingles[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["node", "shingles"])

@@ -28,8 +28,6 @@ PRIOR = 5.0
 EVIDENCE = 20.0
 #: Most tokens kept in the model, those with the clearest evidence first.
 MAX_TOKENS = 200_000
-#: Bytes of text worked on at a time (or one longer text), which bounds the temporary arrays.
-PORTION = 4 << 20
 #: What a token without evidence adds to the running score.
 DRIFT = -1.0
 
@@ -51,7 +49,7 @@ def _tokens(data: np.ndarray, words: Words) -> list[np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text, toxic) to the number of toxic and clean documents with each token."""
-    for batch in (part for whole in batches for part in portions(whole, 0, PORTION)):
+    for batch in (part for whole in batches for part in portions(whole, 0)):
         data, offsets = text_bytes(batch.column(0))
         words = find_words(data, offsets, LETTERS)
         toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(words.first))
@@ -103,7 +101,7 @@ def segments(before: list[float], after: list[float]) -> list[tuple[int, int, fl
 
 def passages(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, list[list[tuple[int, int, float]]]]:
     """Words of each text, the score of its best segment, and all segments (first and last word, score)."""
-    parts = portions(pa.RecordBatch.from_arrays([texts], ["text"]), 0, PORTION)
+    parts = portions(pa.RecordBatch.from_arrays([texts], ["text"]), 0)
     n_words, best, found = zip(*(_passages(part.column(0), model) for part in parts))
     return np.concatenate(n_words), np.concatenate(best), [own for part in found for own in part]
 

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Bytes handled at a time; bounds the temporary arrays whatever a text's length.
 CHUNK_BYTES = 1 << 20
+#: Bytes of text whose words are held at a time (or one longer text).
+PORTION_BYTES = 4 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -93,7 +95,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def portions(batch: pa.RecordBatch, column: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch, column: int, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with about ``size`` bytes of text each."""
     length = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     edges = np.flatnonzero(np.diff(np.cumsum(length, dtype=np.int64) // size)) + 1
