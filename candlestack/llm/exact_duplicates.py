@@ -37,7 +37,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per text that occurs more than once: its SHA-256, how often it
     occurs (``group_size``), the smallest id (``keep_id``) and the number of
     the first row with that id (``keep_row``, see ``numbered``)."""
-    texts = numbered(docs.select(F.col(id_col).alias("doc_id"), one_spaced(F.col(text_col)).alias("text")))
+    texts = numbered(docs).select("_row", F.col(id_col).alias("doc_id"), one_spaced(F.col(text_col)).alias("text"))
     size = F.octet_length("text")
     prefix = F.xxhash64(size, F.left("text", F.lit(PREFIX)))
     heads = stored(texts.select(F.xxhash64(size).alias("size_key"), prefix.alias("prefix_key")))
@@ -56,9 +56,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def marked_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its group; ``stays`` marks the one row of
     each group that stays. Null texts are empty texts. A null id stays only
-    where the group has no other; of rows that repeat an id, the first stays."""
+    where the group has no other; of rows that repeat an id, the first stays.
+    ``_row`` is the row's number in ``docs`` if that is ``numbered``."""
+    docs = numbered(docs)
     groups = stored(duplicate_groups(docs, id_col, text_col))
-    rows = numbered(docs.select(F.col(id_col).alias("doc_id"), F.sha2(one_spaced(F.col(text_col)), 256).alias("text_sha256")))
+    rows = docs.select("_row", F.col(id_col).alias("doc_id"), F.sha2(one_spaced(F.col(text_col)), 256).alias("text_sha256"))
     rows = join_groups(rows, groups, "text_sha256", "group_size", max(1, docs.count()))
     alone = F.col("group_size").isNull()
     return rows.select(
@@ -69,5 +71,5 @@ def marked_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of equal texts it belongs to."""
-    marks = marked_duplicates(read_table(spark, tables_dir, "documents"))
+    marks = marked_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return marks.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

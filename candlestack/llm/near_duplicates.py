@@ -181,9 +181,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     Two documents are linked when their shingle sets overlap by ``percent``
     of their union or more. Null texts are empty; empty texts are linked with
     nothing. Null ids are never a component's id unless it has no other.
-    ``_row`` numbers the rows of ``docs`` as ``numbered`` does.
+    ``_row`` is the row's number in ``docs`` if that is ``numbered``.
     """
-    texts = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
+    texts = numbered(docs).select("_row", F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     marks = stored(texts.withColumn("s", _sketch(size)("text")).select("_row", "doc_id", "s.*"))
     best = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
     nodes = stored(
@@ -235,6 +235,6 @@ def _components_of(marks: DataFrame, nodes: DataFrame, edges: DataFrame) -> Data
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share 80 % of their two-word shingles."""
-    found = near_duplicates(read_table(spark, tables_dir, "documents"), size=2)
+    found = near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"), size=2)
     kept: Column = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))

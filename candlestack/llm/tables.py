@@ -22,11 +22,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
-    """Number the rows of a table, so that repeated rows and null ids stay
-    apart. The table must give the same rows in the same order each time it
-    is read, as stored tables do."""
-    return df.withColumn(name, F.monotonically_increasing_id())
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number for each row (``_row``), so that repeated rows and
+    null ids stay apart. A table that has its numbers keeps them.
+
+    Numbers depend on how a scan is split, which may change from one read to
+    the next. So they are given once and stored with the rows.
+    """
+    return df if "_row" in df.columns else stored(df.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def _place(key: str) -> tuple[Column, Column]:

@@ -27,11 +27,10 @@ RECORD = "page_id bigint, url string, record_type string, payload_bytes bigint,
 
 
 def resolve_revisits(pages: DataFrame) -> DataFrame:
-    """Header of every page's record: SHA-1 and size of its payload, and the
-    page that holds the payload if it is another one (``original``, ``original_row``)."""
+    """Header of the record of every page in a ``numbered`` table: SHA-1 and size of its payload,
+    and the page that holds the payload if it is another one (``original``, ``original_row``)."""
     body = F.coalesce("html", F.lit(""))
-    headers = numbered(pages.select("page_id", F.sha1(body.cast("binary")).alias("digest"), F.octet_length(body).cast("bigint").alias("size")))
-    headers = stored(headers)
+    headers = stored(pages.select("_row", "page_id", F.sha1(body.cast("binary")).alias("digest"), F.octet_length(body).cast("bigint").alias("size")))
     last = F.max(F.struct("page_id", "_row")).alias("last")
     repeated = headers.where(F.col("size") >= SMALLEST_REVISIT).groupBy("digest").agg(last, F.count("*").alias("copies")).where("copies > 1")
     headers = join_groups(headers, repeated, "digest", "copies", max(1, headers.count()))
@@ -49,7 +48,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     files into a new folder. A null page is an empty payload; repeated and
     null ids are kept apart by row number."""
     revisit = F.col("original_row").isNotNull()
-    records = numbered(pages.select("page_id", "url", "html")).join(resolve_revisits(pages), "_row")
+    pages = numbered(pages.select("page_id", "url", "html"))
+    records = pages.join(resolve_revisits(pages), "_row")
     body = F.coalesce("html", F.lit(""))
     http = _lines(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"), F.format_string("Content-Length: %d", "size"))
     block = F.concat(http, F.when(revisit, "").otherwise(body))

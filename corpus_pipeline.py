@@ -15,10 +15,10 @@ from candlestack.llm import decontamination, exact_duplicates, near_duplicates,
 from candlestack.llm.tables import numbered, read_table, stored
 
 
-def _staying(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``marks`` lets stay; both number the rows alike."""
+def _staying(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of a numbered table that ``marks`` lets stay, without their numbers."""
     gone = marks.where("not stays").select("_row")
-    return numbered(docs).join(gone, "_row", "left_anti").select(*docs.columns)
+    return rows.join(gone, "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,12 +30,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of equal texts stays."""
-    return _staying(docs, exact_duplicates.marked_duplicates(docs))
+    rows = numbered(docs)
+    return _staying(rows, exact_duplicates.marked_duplicates(rows))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document stays of each group linked by sharing 80 % of five-word shingles."""
-    return _staying(docs, near_duplicates.near_duplicates(docs))
+    rows = numbered(docs)
+    return _staying(rows, near_duplicates.near_duplicates(rows))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
