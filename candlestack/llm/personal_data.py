@@ -2,8 +2,8 @@
 
 Regular expressions propose spans, checksums and ranges confirm them, and
 words in front of a span raise its score: some kinds count only with such a
-word. Each pattern consumes what it has read, so it runs in linear time on
-any text.
+word. Each pattern consumes what it has read or looks ahead a bounded way, so
+it runs in linear time on any text.
 """
 
 from __future__ import annotations
@@ -22,16 +22,30 @@ ENOUGH = 0.5
 
 LOCAL = "[A-Za-z0-9._%+-]"
 
+#: Countries by the length of their account numbers (IBAN), which tells where a number ends.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+
 
 class Kind(NamedTuple):
     """A kind of personal data: its pattern, a text that every match holds (if
-    any), its score by itself, and the words that raise the score."""
+    any), its score by itself, and the words that raise the score.
+
+    A pattern may consume only the first ``head`` characters of a span and look
+    ahead for the whole of it (group 1), so that a span that is not confirmed
+    hides none that begins within it."""
 
     name: str
     pattern: str
     holds: str
     score: float
     words: str
+    head: int = 0
 
 
 #: The first four kinds are found wherever they stand; their order breaks ties.
@@ -40,7 +54,7 @@ KINDS = [
     Kind("ip", r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", ".", 0.6, r"\bip\b|address|host|server|adresse"),
     Kind("card", r"[0-9](?<![0-9][0-9])(?:[\x20-]?[0-9]){11,}+", "", 0.7, "card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.7, r"phone|\btel|call|mobil|fax|llam|appel"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", 0.8, "iban|account|konto|compte|cuenta"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({IBAN})(?![A-Za-z0-9]))[A-Z0-9]{{4}}", "", 0.8, "iban|account|konto|compte|cuenta", 4),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.3, r"\bssn\b|social security"),
 ]
 BASE = [kind.name for kind in KINDS[:4]]
@@ -85,7 +99,7 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed spans of one kind. What lies between matches gives their positions and context."""
-    pieces, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    pieces, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
     matches = F.zip_with(
         found, pieces, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT)).alias("before"))
     )
@@ -96,7 +110,7 @@ def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
         end = start + F.coalesce(F.length(match["value"]), F.lit(0))
         score = F.when(F.lower(match["before"]).rlike(kind.words), F.lit(min(1.0, kind.score + 0.3))).otherwise(F.lit(kind.score))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        return F.struct((start + kind.head if kind.head else end).alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
     state = F.struct(F.lit(0).alias("at"), F.array().cast(none).alias("spans"))
     spans = F.aggregate(matches, state, add, lambda state: state["spans"])
