@@ -62,14 +62,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     ``groups`` has one row per ``key`` with its number of rows in ``size``;
     ``total`` is the number of all rows. Groups above a 1/HOT_GROUPS share
     are at most HOT_GROUPS many: they are broadcast, and their rows are then
-    dealt out evenly instead of by key.
+    dealt out by all their values instead of by key.
     """
     facts = [c for c in groups.columns if c != key]
     hot = groups.where(F.col(size) * HOT_GROUPS > total).select(key, F.struct(*facts).alias("_hot"))
     rows = rows.join(F.broadcast(hot), key, "left")
-    spread = F.when(F.col("_hot").isNotNull(), 1 + F.pmod(F.xxhash64(*rows.drop("_hot").columns), F.lit(1 << 20)))
-    rows = rows.withColumn("_spread", F.coalesce(spread, F.lit(0)))
-    rest = groups.select(key, F.struct(*facts).alias("_rest"), F.lit(0).cast("bigint").alias("_spread"))
+    # Both sides compute _spread from their values: a constant would be dropped from the join's key.
+    spread = F.when(F.col("_hot").isNotNull(), F.xxhash64(*rows.drop("_hot").columns)).otherwise(F.xxhash64(key))
+    rows = rows.withColumn("_spread", spread)
+    rest = groups.select(key, F.struct(*facts).alias("_rest"), F.xxhash64(key).alias("_spread"))
     fact = F.coalesce("_hot", "_rest")
     joined = rows.join(rest, [key, "_spread"], "left").withColumn("_fact", fact)
     return joined.select(*[c for c in rows.columns if c not in ("_hot", "_spread")], *[F.col(f"_fact.{c}").alias(c) for c in facts])
