@@ -98,7 +98,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def word_counts(texts: DataFrame) -> DataFrame:
     """Every word of each language in ``texts`` (lang, text) with its code and number of occurrences."""
     words = texts.mapInArrow(_count_words, "code bigint, lang string, word string, n bigint")
-    return words.groupBy("code").agg(F.any_value("lang").alias("lang"), F.any_value("word").alias("word"), F.sum("n").alias("n"))
+    return words.groupBy("code", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def mined_phrases(texts: DataFrame, size: int, shorter: np.ndarray, least: int) -> DataFrame:
@@ -156,6 +156,16 @@ def _scored(phrases: DataFrame, words: DataFrame) -> DataFrame:
     return cuts.groupBy("phrase").agg(F.any_value("a").alias("a"), F.max("l_lang").alias("lang"), weakest).select("phrase", "a", "lang", "cut.*")
 
 
+def _best(phrases: DataFrame, top: int) -> DataFrame:
+    """Phrases whose score is among the ``top`` of their language, with all equal
+    ones. Scores are whole millionths, so counting phrases by score is enough
+    to find the least one, however many phrases a language has."""
+    above = Window.partitionBy("lang").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = phrases.groupBy("lang", "score").agg(F.count("*").alias("n"))
+    levels = levels.withColumn("above", F.coalesce(F.sum("n").over(above), F.lit(0))).where(F.col("above") < top)
+    return phrases.join(levels.select("lang", "score"), ["lang", "score"], "left_semi")
+
+
 def _not_covered(phrases: DataFrame, covered: int) -> DataFrame:
     """Phrases without those of which ``covered`` per cent or more occur inside one longer phrase."""
     inner = F.expr("flatten(transform(sequence(2, size(phrase) - 1), n -> transform(sequence(1, size(phrase) - n + 1), i -> slice(phrase, i, n))))")
@@ -186,14 +196,12 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, longest: int
     for size in range(2, longest + 1):
         candidates[size] = shorter = hash_set(mined_phrases(texts, size, shorter, least), "hash")
     phrases = stored(counted_phrases(texts, candidates, least))
-    scored = _not_covered(_scored(phrases, frequent), covered)
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    scored = stored(scored.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= top))
+    scored = stored(_best(stored(_not_covered(_scored(phrases, frequent), covered)), top))
     spelt = scored.select("phrase", F.posexplode("phrase").alias("i", "code")).join(frequent.select("code", "word"), "code")
     spelt = spelt.groupBy("phrase").agg(F.array_join(F.sort_array(F.collect_list(F.struct("i", "word")))["word"], " ").alias("spelt"))
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(best.orderBy(F.desc("score"), F.desc("a"), "spelt")).cast("bigint")
-    found = scored.drop("rank").join(spelt, "phrase").withColumn("rank", place).where(F.col("rank") <= top).join(sizes, "lang")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "spelt")).cast("bigint")
+    found = scored.join(spelt, "phrase").withColumn("rank", place).where(F.col("rank") <= top).join(sizes, "lang")
     return found.select("lang", "rank", F.col("spelt").alias("phrase"), "a", "l", "r", "n", "score")
 
 

@@ -219,18 +219,19 @@ def conversation_digests(repaired: DataFrame) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, digest, kind = None, None, None
 
-        def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([now], kind), pa.array([digest.hexdigest()])], ["conv_id", "repaired_sha256"])
+        def ended(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], kind), pa.array([r[1] for r in rows], pa.string())], ["conv_id", "repaired_sha256"])
 
         for batch in batches:
-            kind = batch.schema.field(0).type
+            rows, kind = [], batch.schema.field(0).type
             for conv_id, place, role, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 if place == 0:
                     if digest is not None:
-                        yield row()
+                        rows.append((now, digest.hexdigest()))
                     now, digest = conv_id, hashlib.sha256()
                 digest.update(f"{chr(10) if place else ''}{role}:{text}".encode())
+            yield ended(rows)
         if digest is not None:
-            yield row()
+            yield ended([(now, digest.hexdigest())])
 
     return repaired.mapInArrow(digests, f"conv_id {repaired.schema['conv_id'].dataType.simpleString()}, repaired_sha256 string")

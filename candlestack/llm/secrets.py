@@ -198,5 +198,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter(readable, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(readable).cast("binary"), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(readable, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, KINDS), F.sha2(listed(readable).cast("binary"), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))

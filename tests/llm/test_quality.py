@@ -18,13 +18,28 @@ def test_prior_and_risk_on_known_mixtures():
     for share in (0.3, 0.7):
         good = random.normal(0, 1, (3000, 4)).astype(np.float32)
         every = np.where(random.random((4000, 1)) < share, random.normal(0, 1, (4000, 4)), random.normal(5, 1, (4000, 4))).astype(np.float32)
-        model = ql.Model(good.mean(0), good.std(0), np.zeros(0))
-        assert abs(ql.estimated_prior(ql._design(good, model).astype(float), ql._design(every, model).astype(float)) - share) < 0.1
-        model = ql.fit(good, every)
+        model = ql.scaled(good)
+        rows = ql._design(good, model).astype(float), ql._design(every, model).astype(float), np.ones(4000)
+        prior = ql.estimated_prior(*rows, lambda w, cuts: np.array([(rows[1] @ w >= c).mean() for c in cuts]))
+        assert abs(prior - share) < 0.1
+        model = ql.fit(model, *rows, prior)
         score = lambda x: ql._design(x.astype(np.float32), model) @ model.weights > 0
         assert score(random.normal(0, 1, (500, 4))).mean() > 0.95 > 0.05 > score(random.normal(5, 1, (500, 4))).mean()
 
 
+def test_every_document_counts_in_the_mixture(spark):
+    """The cells' sums are those of all documents, however these are spread over tasks."""
+    texts = [f"Text {i}. " * (i % 7) + "| 1" * (i % 5) for i in range(300)] + [None, ""]
+    x = ql.features(pa.array(texts))
+    model = ql.scaled(x[:50])
+    rows = spark.createDataFrame([(row.tobytes(),) for row in x], "x binary").repartition(9)
+    means, n = ql.mixture(rows, model)
+    weights = np.linspace(-1, 1, means.shape[1])
+    score = ql._design(x, model).astype(float) @ weights
+    assert np.allclose(ql.share_reaching(rows, model, weights, score[:3] - 1e-6), [(score >= c - 1e-6).mean() for c in score[:3]])
+    assert n.sum() == len(texts) and np.allclose((means * n[:, None]).sum(0), ql._design(x, model).sum(0), rtol=1e-4)
+
+
 def test_features_do_not_depend_on_the_batch():
     texts = ["One two two three.\n", None, "", "x" * 1_300_000, "é É 12 | % one one one", "a b a b", " "]
     together = ql.features(pa.array(texts))

@@ -86,9 +86,10 @@ def test_redaction(spark):
     assert got == {1: "a [assign]' b", 2: None, 3: "", 5: "plain"}
 
 
-def test_secrets_of_stored_documents(spark, small_dir):
-    rows = {r.doc_id: r for r in secrets.document_secrets(spark, small_dir).collect()}
-    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
+def test_secrets_of_stored_documents(spark, mid_dir):
+    rows = {r.doc_id: r for r in secrets.document_secrets(spark, mid_dir).collect()}
+    assert sum(r.n_assign for r in rows.values()) > 10
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text").collect()
     assert len(rows) == len(docs)
     for doc_id, text in docs:
         spans = plain_spans(text or "")
