@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlestack.operators import (
+    adjustments,
     approx,
     audit,
+    backtest,
     calendar,
     correlation,
     features,
@@ -21,9 +23,10 @@ from candlestack.operators import (
     periods,
     profile,
     returns,
+    risk,
 )
 from candlestack.operators.curate import current_bars as curate
-from candlestack.plans import forecasting, merge, reports
+from candlestack.plans import forecasting, merge, nightly, reports
 from candlestack.sources import csv_text, tables
 from candlestack.sources.universe import load_universe as stack_universe
 
@@ -53,6 +56,16 @@ def bad_header_files(spark, tables_dir):
     return csv_text.bad_header_files(tables.csv_lines(spark, tables_dir))
 
 
+def adjusted_bars(spark, tables_dir):
+    """Prices of every current bar, adjusted for all dividends paid after it."""
+    return adjustments.adjusted_bars(tables.bar_rows(spark, tables_dir))
+
+
+def nightly_refresh(spark, tables_dir):
+    """What the arrived files change, per company, and where it stands afterwards."""
+    return nightly.nightly_refresh(tables.bar_rows(spark, tables_dir), tables.csv_lines(spark, tables_dir))
+
+
 def load_universe(spark, tables_dir):
     """Every loaded bar row of a listed company, with its company_id; duplicates kept."""
     return stack_universe(tables.bar_rows(spark, tables_dir), tables.companies(spark, tables_dir))
@@ -347,6 +360,16 @@ def market_report(spark, tables_dir):
     return reports.market_report(_bars(spark, tables_dir))
 
 
+def risk_report(spark, tables_dir):
+    """Per company: volatility, sensitivity to the market, and losses on its worst days."""
+    return risk.risk_report(_bars(spark, tables_dir))
+
+
+def rsi_backtest(spark, tables_dir):
+    """Per company: buying oversold and selling overbought, compared with holding."""
+    return backtest.rsi_backtest(_bars(spark, tables_dir))["summary"]
+
+
 # Features and forecasting --------------------------------------------------
 
 def lag_features(spark, tables_dir):
@@ -425,6 +448,16 @@ def forecast_with_mfi(spark, tables_dir):
     return forecasting.forecast_with_mfi(_bars(spark, tables_dir))["metrics"]
 
 
+def next_session_forecast(spark, tables_dir):
+    """Every company's next close, predicted from its latest bar."""
+    return forecasting.next_session_forecast(_bars(spark, tables_dir))
+
+
+def compare_forecast_models(spark, tables_dir):
+    """Errors of three forecasting models per company on the same held-out rows."""
+    return forecasting.compare_models(_bars(spark, tables_dir))
+
+
 # Approximate statistics ----------------------------------------------------
 
 def approx_return_quantiles(spark, tables_dir):

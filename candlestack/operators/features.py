@@ -62,8 +62,9 @@ def next_close_label(bars: DataFrame) -> DataFrame:
     return bars.select("company_name", "date", F.lead("close").over(series_window()).alias("label"))
 
 
-def feature_table(bars: DataFrame, with_mfi: bool = False) -> DataFrame:
-    """Label and features per bar; rows with any NULL are dropped."""
+def feature_rows(bars: DataFrame, with_mfi: bool = False) -> DataFrame:
+    """Label and features of every bar, NULL where the series is too short.
+    A company's latest bar has no label; ``is_latest`` marks it."""
     src = with_series_helpers(bars) if with_mfi else bars
     extra = [money_flow_index(14).alias("mfi")] if with_mfi else []
     names = FEATURES_WITH_MFI if with_mfi else FEATURES
@@ -77,8 +78,14 @@ def feature_table(bars: DataFrame, with_mfi: bool = False) -> DataFrame:
         intraday_momentum_index(14).alias("imi"),
         rolling_volatility(4).alias("volatility"),
         *extra,
+        F.lead("date").over(series_window()).isNull().alias("is_latest"),
     )
-    return wide.select("company_name", "date", "label", *names).dropna()
+    return wide.select("company_name", "date", "label", *names, "is_latest")
+
+
+def feature_table(bars: DataFrame, with_mfi: bool = False) -> DataFrame:
+    """Label and features per bar; rows with any NULL are dropped."""
+    return feature_rows(bars, with_mfi).drop("is_latest").dropna()
 
 
 def feature_table_as_written(bars: DataFrame) -> DataFrame:

@@ -3,20 +3,23 @@ evaluation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.operators.features import (
     FEATURES,
     FEATURES_WITH_MFI,
+    feature_rows,
     feature_table,
     feature_table_as_written,
     with_split,
     with_time_split,
 )
 from candlestack.sources.scratch import stored
+from candlestack.operators.trees import fit_trees, tree_prediction
 from candlestack.operators.forecast import (
     fit_regression,
+    linear_prediction,
     predict,
     regression_metrics,
     walk_forward_forecast,
@@ -75,3 +78,38 @@ def forecast_as_written(bars: DataFrame, seed: int = 42) -> dict[str, DataFrame]
 
 def walk_forward(bars: DataFrame) -> DataFrame:
     return walk_forward_forecast(feature_table(bars))
+
+
+def next_session_forecast(bars: DataFrame, min_rows: int = 20) -> DataFrame:
+    """Each company's next, not yet traded close, predicted from its latest
+    bar by a model of its whole history.
+
+    Companies with fewer than ``min_rows`` complete rows have no model and no
+    row here; a latest bar that lacks a feature has no prediction.
+    """
+    rows = feature_rows(bars)
+    models = fit_regression(rows.drop("is_latest").dropna(), FEATURES, min_rows)
+    latest = rows.where("is_latest").join(models, "company_name")
+    return latest.select("company_name", "date", "close", "n_train", linear_prediction(FEATURES).alias("prediction"))
+
+
+def compare_models(bars: DataFrame, depth: int = 5, min_rows: int = 20) -> DataFrame:
+    """Errors of three ways to forecast the next close, per company, on the
+    same train and held-out rows: the last close, the linear model, and a
+    regression tree. The one with the least error on held-out rows is best."""
+    rows = stored(with_split(feature_table(bars)))
+    train = rows.where(F.col("split") == "train")
+    models = fit_regression(train, FEATURES, min_rows).join(fit_trees(train, FEATURES, depth), "company_name")
+    predictions = {"last_close": F.col("close"), "linear": linear_prediction(FEATURES), "tree": tree_prediction(FEATURES, depth)}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("model"), p.alias("prediction")) for name, p in predictions.items()])).alias("m")
+    scored = rows.join(models, "company_name").select("company_name", "split", "label", each)
+    is_test, error = F.col("split") == "test", (F.col("m.prediction") - F.col("label")) ** 2
+    found = scored.groupBy("company_name", F.col("m.model").alias("model")).agg(
+        F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"), F.sqrt(F.avg(F.when(~is_test, error))).alias("train_rmse"),
+        F.avg(F.when(is_test, error)).alias("mse"), F.var_pop(F.when(is_test, F.col("label"))).alias("spread"),
+    )
+    place = F.row_number().over(Window.partitionBy("company_name").orderBy("mse", "model"))
+    r2 = 1 - F.try_divide("mse", F.nullif("spread", F.lit(0.0)))
+    return found.where("n_test > 0").select(
+        "company_name", "model", "n_train", "n_test", "train_rmse", F.sqrt("mse").alias("rmse"), r2.alias("r2"), (place == 1).alias("is_best")
+    )
