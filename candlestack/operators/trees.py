@@ -1,14 +1,14 @@
 """One regression tree per company, all grown at once.
 
-The trees grow level by level from histograms. Values are binned once, by each
-company's own quantiles; per level, Spark adds up the number and the sum of
-labels per company, node, feature and bin, and the cut with the greatest drop
-in squared error wins. No task needs a company's rows together, and what
-leaves the rows is one small table of cuts per level.
-
-A tree is a row with two maps: ``cuts``, from a node's number to its feature
-and threshold, and ``leaves``, from a node's number to its prediction. The
-root is node 1; values up to the threshold go on to node 2n, others to 2n + 1.
+The trees grow level by level from histograms. Each company's values are
+sorted into bins of equal width once; per level, Spark adds up the number and
+the sum of labels per company, node, feature and bin, and the cut with the
+greatest drop in squared error wins. No task needs a company's rows together.
+
+A tree is a row: ``bin_low`` and ``bin_width`` of each feature's bins, ``cuts`` from a
+node's number to its feature and highest lower bin, and ``leaves`` from a
+node's number to its prediction. The root is node 1; values up to the cut's
+bin go on to node 2n, others to 2n + 1.
 """
 
 from __future__ import annotations
@@ -19,77 +19,63 @@ from pyspark.sql import functions as F
 from candlestack.operators.features import FEATURES
 from candlestack.sources.scratch import stored
 
-#: Quantiles that may become thresholds, per feature and company.
-BINS = 32
-
-CUTS = "map<int, struct<feature: int, threshold: double>>"
-
-
-def node_of(values: Column, cuts: Column, depth: int) -> Column:
-    """Number of the node that an array of feature values ends in, at most ``depth`` cuts from the root."""
+#: Bins per feature and company; a cut lies between two of them.
+BINS = 64
 
-    def step(node: Column, _: Column) -> Column:
-        cut = F.try_element_at(cuts, node)
-        below = F.element_at(values, cut["feature"] + 1) <= cut["threshold"]
-        return F.when(below, node * 2).when(~below, node * 2 + 1).otherwise(node)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(max(1, depth))), F.lit(1), step) if depth else F.lit(1)
-
-
-def _binned(train: DataFrame, features: list[str]) -> DataFrame:
-    """Rows with the label's distance from the company's mean (``y``), feature
-    values (``x``), and for each feature its possible ``thresholds`` and the
-    number of those that lie below the value (``bins``)."""
-    quantiles = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
-    cuts = F.array(*[F.array_distinct(F.percentile_approx(f, quantiles, 10 * BINS)) for f in features])
-    facts = train.groupBy("company_name").agg(F.avg("label").alias("centre"), cuts.alias("thresholds"))
-    rows = train.select("company_name", "label", F.array(*features).alias("x")).join(facts, "company_name")
-    bins = F.zip_with("x", "thresholds", lambda x, cuts: F.size(F.filter(cuts, lambda c: c < x)))
-    return rows.select("company_name", "label", (F.col("label") - F.col("centre")).alias("y"), "x", "thresholds", bins.alias("bins"))
+def _bins(features: list[str]) -> Column:
+    """The bin of each feature's value, for rows that carry ``bin_low`` and ``bin_width``; a constant feature has one bin."""
+    places = [F.try_divide(F.col(f) - F.col("bin_low")[i], F.nullif(F.col("bin_width")[i], F.lit(0.0))) for i, f in enumerate(features)]
+    return F.array(*[F.coalesce(F.floor(F.greatest(F.lit(-1.0), F.least(p, F.lit(BINS + 1.0)))), F.lit(0)).cast("short") for p in places])
 
 
 def _best_cuts(rows: DataFrame) -> DataFrame:
-    """The cut of each company's node that lowers the squared error most; nodes that no cut improves have none."""
-    cells = rows.select("company_name", "node", "y", F.posexplode("bins").alias("feature", "bin"))
-    cells = cells.groupBy("company_name", "node", "feature", "bin").agg(F.count("*").alias("n"), F.sum("y").alias("sum"))
-    whole = Window.partitionBy("company_name", "node", "feature")
+    """The cut of each tree's node that lowers the squared error most; nodes that no cut improves have none."""
+    cells = rows.select("tree", "node", "y", F.posexplode("bins").alias("feature", "bin"))
+    cells = cells.groupBy("tree", "node", "feature", "bin").agg(F.count("*").alias("n"), F.sum("y").alias("sum"))
+    whole = Window.partitionBy("tree", "node", "feature")
     below = whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     cells = cells.select(
-        "company_name", "node", "feature", "bin", *(F.sum(c).over(below).alias(c) for c in ("n", "sum")),
-        *(F.sum(c).over(whole).alias(f"all_{c}") for c in ("n", "sum")),
+        "tree", "node", "feature", "bin", *(F.sum(c).over(below).alias(c) for c in ("n", "sum")), *(F.sum(c).over(whole).alias(f"all_{c}") for c in ("n", "sum"))
     ).where("n < all_n")
     above = (F.col("all_sum") - F.col("sum")) ** 2 / (F.col("all_n") - F.col("n"))
     gain = F.col("sum") ** 2 / F.col("n") + above - F.col("all_sum") ** 2 / F.col("all_n")
-    best = F.max(F.struct(gain.alias("gain"), (-F.col("feature")).alias("feature"), (-F.col("bin")).alias("bin")))
-    best = cells.groupBy("company_name", "node").agg(best.alias("b")).where("b.gain > 0")
-    return best.select("company_name", "node", (-F.col("b.feature")).alias("feature"), (-F.col("b.bin")).alias("bin"))
+    best = F.max_by(F.struct("feature", "bin"), F.struct(gain, -F.col("feature"), -F.col("bin"))).alias("cut")
+    return cells.where(gain > 0).groupBy("tree", "node").agg(best).select("tree", "node", "cut")
 
 
 def fit_trees(train: DataFrame, features: list[str] | None = None, depth: int = 5) -> DataFrame:
     """A regression tree of at most ``depth`` cuts from root to leaf for every
     company in ``train`` (company_name, label and the features, without nulls)."""
-    rows = stored(_binned(train, features or FEATURES))
-    none = F.map_from_arrays(F.array().cast("array<int>"), F.array().cast("array<struct<feature: int, threshold: double>>"))
-    trees = rows.select("company_name", "thresholds").dropDuplicates(["company_name"]).withColumn("cuts", none)
-    trees = stored(trees)
+    features = features or FEATURES
+    low, high = (F.array(*[end(f) for f in features]) for end in (F.min, F.max))
+    trees = train.groupBy("company_name").agg(F.avg("label").alias("centre"), low.alias("bin_low"), high.alias("high"))
+    trees = trees.withColumn("bin_width", F.zip_with("high", "bin_low", lambda a, b: (a - b) / BINS)).drop("high")
+    trees = stored(trees.withColumn("tree", F.monotonically_increasing_id()))
+    # Labels are measured from their mean, which keeps sums of squares exact enough.
+    y = (F.col("label") - F.col("centre")).alias("y")
+    rows = stored(train.join(trees, "company_name").select("tree", y, _bins(features).alias("bins"), F.lit(1).alias("node")))
+    cuts = []
     for level in range(depth):
-        placed = rows.drop("thresholds").join(trees.select("company_name", "cuts"), "company_name")
-        placed = placed.withColumn("node", node_of(F.col("x"), F.col("cuts"), level))
-        cut = F.struct("node", F.struct("feature", "bin").alias("cut"))
-        # A node that was left whole on an earlier level would find the same again: nothing.
-        new = _best_cuts(placed.where(F.col("node") >= 2**level)).groupBy("company_name").agg(F.collect_list(cut).alias("new"))
-        threshold = lambda c: F.element_at(F.element_at("thresholds", c["cut"]["feature"] + 1), c["cut"]["bin"] + 1)
-        entries = F.transform("new", lambda c: F.struct(c["node"], F.struct(c["cut"]["feature"].alias("feature"), threshold(c).alias("threshold"))))
-        trees = trees.join(new, "company_name", "left")
-        grown = F.when(F.col("new").isNull(), F.col("cuts")).otherwise(F.map_concat("cuts", F.map_from_entries(entries)))
-        trees = stored(trees.select("company_name", "thresholds", grown.alias("cuts")))
-    placed = rows.select("company_name", "label", "x").join(trees.select("company_name", "cuts"), "company_name")
-    leaves = placed.groupBy("company_name", node_of(F.col("x"), F.col("cuts"), depth).alias("node")).agg(F.avg("label").alias("mean"))
-    leaves = leaves.groupBy("company_name").agg(F.map_from_entries(F.collect_list(F.struct("node", "mean"))).alias("leaves"))
-    return trees.select("company_name", "cuts").join(leaves, "company_name")
+        # Nodes left whole on an earlier level would find no cut again.
+        cuts.append(stored(_best_cuts(rows.where(F.col("node") >= 2**level))))
+        above = (F.get("bins", F.col("cut.feature")) > F.col("cut.bin")).cast("int")
+        rows = rows.join(cuts[-1], ["tree", "node"], "left").withColumn("node", F.coalesce(2 * F.col("node") + above, "node")).drop("cut")
+        rows = stored(rows)
+    leaves = rows.groupBy("tree", "node").agg(F.avg("y").alias("mean"))
+    nodes = leaves.select("tree", "node", F.lit(None).cast("struct<feature: int, bin: smallint>").alias("cut"), "mean")
+    for found in cuts:
+        nodes = nodes.unionByName(found.withColumn("mean", F.lit(None).cast("double")))
+    maps = [F.map_from_entries(F.collect_list(F.when(F.col(c).isNotNull(), F.struct("node", c)))).alias(name) for c, name in (("cut", "cuts"), ("mean", "leaves"))]
+    grown = trees.join(nodes.groupBy("tree").agg(*maps), "tree")
+    return grown.select("company_name", "bin_low", "bin_width", "cuts", F.transform_values("leaves", lambda _, mean: mean + F.col("centre")).alias("leaves"))
 
 
 def tree_prediction(features: list[str] | None = None, depth: int = 5) -> Column:
-    """Prediction for a row that carries its company's ``cuts`` and ``leaves``."""
-    node = node_of(F.array(*(features or FEATURES)), F.col("cuts"), depth)
-    return F.element_at("leaves", node)
+    """Prediction for a row that carries its company's tree."""
+    def step(node: Column, bins: Column) -> Column:
+        cut = F.try_element_at("cuts", node)
+        return F.coalesce(2 * node + (F.get(bins, cut["feature"]) > cut["bin"]).cast("int"), node)
+
+    bins = F.array_repeat(_bins(features or FEATURES), max(1, depth))
+    return F.element_at("leaves", F.aggregate(bins, F.lit(1), step))
