@@ -45,9 +45,9 @@ SLOTS = 1 << 20
 def hash_set(hashes: DataFrame, column: str) -> np.ndarray:
     """A set of 64-bit hashes as bits: the upper 20 bits of a hash choose a number, the lower 6 a bit in it."""
     bits = hashes.select(F.shiftrightunsigned(column, 44).alias("slot"), F.col(column).bitwiseAND(63).cast("int").alias("bit"))
-    found = bits.groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas()
+    found = bits.groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
     out = np.zeros(SLOTS, np.uint64)
-    out[found["slot"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    out[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
 
 
