@@ -33,6 +33,9 @@ from candlestack.llm.words import find_words, mixed, portions, text_bytes, windo
 #: them, mining could not rule out any phrase.
 SHARDS = 9
 
+#: Bytes of text whose words and phrases are held at a time.
+PORTION = 2 << 20
+
 #: Characters that end a piece of text; no phrase goes across them.
 BREAKS = b".,;:!?\n\v\f\r"
 _BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -73,7 +76,7 @@ class Portion(NamedTuple):
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
-    for batch in (part for whole in batches for part in portions(whole, 1)):
+    for batch in (part for whole in batches for part in portions(whole, 1, PORTION)):
         data, offsets = text_bytes(batch.column(1))
         words = find_words(data, offsets, _IN_WORD)
         if not len(words.code):

@@ -57,8 +57,8 @@ def candlesticks(bars: DataFrame) -> DataFrame:
 
     label is "d MMM" (9 Mar); direction is up when close >= open; body is
     close - open; the wicks run from the body to high and low.  A NULL
-    price makes the direction and everything derived from it NULL (the
-    built-in ``greatest``/``least`` would skip the NULL instead).
+    price makes the values computed from it NULL (the built-in
+    ``greatest``/``least`` would skip the NULL instead).
     """
     o, c, h, lo = F.col("open"), F.col("close"), F.col("high"), F.col("low")
     body_known = o.isNotNull() & c.isNotNull()

@@ -7,9 +7,10 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlestack import jobs
-from candlestack.operators import adjustments, backtest, risk
+from candlestack.operators import adjustments, backtest, history, risk
 from candlestack.operators.curate import current_bars
 from candlestack.operators.indicators import indicator_panel
 from candlestack.plans import nightly
@@ -164,3 +165,19 @@ def test_refresh_equals_a_full_computation(spark, stored_dir, tmp_path):
     assert {tuple(r)[:6] for r in jobs.nightly_refresh(spark, stored_dir).collect()} == {r[:6] for r in want}
     # The same files again change nothing, and nothing is written.
     assert nightly.refresh_version(spark, second, lines, third) == second and not os.path.exists(third)
+
+
+def test_history_restores_the_bars_of_any_time(spark, stored_dir):
+    rows = tables.bar_rows(spark, stored_dir)
+    past = history.bar_history(rows).cache()
+    loads = sorted(r[0] for r in rows.select("loaded_at").distinct().collect())
+    for time in (loads[0], loads[len(loads) // 3], loads[len(loads) // 2] + dt.timedelta(seconds=1), loads[-1], loads[0] - dt.timedelta(days=1)):
+        held = current_bars(rows.where(F.col("loaded_at") <= F.lit(time).cast("timestamp_ntz"))).drop("file_name", "line_no", "loaded_at")
+        assert not diff_rows(rows_of_spark(history.as_of(past, time)), rows_of_spark(held), ["company_name", "date"])
+    spans = {}
+    for r in past.orderBy("valid_from").collect():
+        spans.setdefault((r.company_name, r.date), []).append((r.valid_from, r.valid_to, tuple(r)[4:]))
+    assert any(len(own) > 1 for own in spans.values())
+    for own in spans.values():
+        assert own[-1][1] is None
+        assert all(a[1] == b[0] and a[2] != b[2] for a, b in zip(own, own[1:]))
