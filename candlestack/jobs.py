@@ -19,6 +19,7 @@ from candlestack.operators import (
     calendar,
     correlation,
     features,
+    history,
     indicators,
     periods,
     profile,
@@ -61,6 +62,11 @@ def adjusted_bars(spark, tables_dir):
     return adjustments.adjusted_bars(tables.bar_rows(spark, tables_dir))
 
 
+def bars_as_of(spark, tables_dir):
+    """Every version of every bar, with the time from which and to which it was held."""
+    return history.bar_history(tables.bar_rows(spark, tables_dir))
+
+
 def nightly_refresh(spark, tables_dir):
     """What the arrived files change, per company, and where it stands afterwards."""
     return nightly.nightly_refresh(tables.bar_rows(spark, tables_dir), tables.csv_lines(spark, tables_dir))

@@ -49,6 +49,16 @@ def trading_gaps(bars: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
+def trading_stretches(bars: DataFrame, max_days: int = 5) -> DataFrame:
+    """Longest runs of bars of a company that are at most ``max_days`` calendar
+    days apart: first and last date and number of days with a bar."""
+    starts = F.coalesce(F.col("gap_days") > max_days, F.lit(True)).cast("int")
+    nth = F.sum(starts).over(Window.partitionBy("company_name").orderBy("date"))
+    return gaps(bars).withColumn("nth", nth).groupBy("company_name", "nth").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_days")
+    ).drop("nth")
+
+
 def _weekdays_until(day) -> Column:
     """Mondays to Fridays from Monday 1900-01-01 up to and including ``day``."""
     days = F.datediff(day, F.lit("1900-01-01").cast("date"))

@@ -11,6 +11,7 @@ from candlestack.streaming.jobs import (
     stream_latest_indicators,
     stream_merge_arrivals,
     stream_monthly_candles,
+    stream_trading_stretches,
 )
 
 __all__ = [
@@ -23,4 +24,5 @@ __all__ = [
     "stream_latest_indicators",
     "stream_merge_arrivals",
     "stream_monthly_candles",
+    "stream_trading_stretches",
 ]
