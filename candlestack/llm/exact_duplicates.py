@@ -72,4 +72,4 @@ def marked_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of equal texts it belongs to."""
     marks = marked_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return marks.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    return marks.select("doc_id", "keep_id", "group_size", F.col("stays").alias("kept"), "text_sha256")

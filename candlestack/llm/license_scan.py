@@ -77,9 +77,14 @@ def license_places(texts: DataFrame) -> DataFrame:
     ``coverage`` of the notice, and whether it is an exact phrase."""
     words = texts.select("_row", words_of(F.col("text")).alias("words")).where(F.size("words") >= RUN)
     shifted = [F.slice("words", i + 1, F.size("words") - (RUN - 1)).alias(f"w{i}") for i in range(RUN)]
-    codes = F.transform(F.arrays_zip(*shifted), lambda w: F.xxhash64(*(w[f"w{i}"] for i in range(RUN))))
-    found = words.select("_row", "words", F.posexplode(codes).alias("i", "code")).join(F.broadcast(notice_runs(texts.sparkSession)), "code")
-    found = found.where(F.slice("words", F.col("i") + 1, RUN) == F.col("run"))
+    def coded(w: Column) -> Column:
+        run = [w[f"w{i}"] for i in range(RUN)]
+        return F.struct(F.xxhash64(*run).alias("code"), F.array(*run).alias("words"))
+
+    # Each run goes on with its own words alone, so a text takes time in proportion to its length.
+    runs = F.transform(F.arrays_zip(*shifted), coded)
+    runs = words.select("_row", F.posexplode(runs).alias("i", "r")).select("_row", "i", "r.code", F.col("r.words").alias("found"))
+    found = runs.join(F.broadcast(notice_runs(texts.sparkSession)), "code").where("found = run")
     facts = ["_row", "notice", "label", "exact", "runs", "needed"]
     votes = found.groupBy(*facts, (F.col("i") - F.col("at")).alias("diagonal")).agg(F.count("*").alias("votes"))
     near = Window.partitionBy("_row", "notice").orderBy("diagonal")

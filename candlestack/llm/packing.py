@@ -84,8 +84,14 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     return sequence, offset, made
 
 
+#: The string that marks the end of a text in the vocabulary.
+SPECIAL = "<|endoftext|>"
+
+
 class WordEncoder:
-    """Token ids of words, by a byte-level BPE rank file in which no string is special.
+    """Token ids of words, by a byte-level BPE rank file.
+
+    SPECIAL is one token wherever it stands; its id follows those in the file.
 
     Ids of recent words are kept in a table of fixed size, found by the
     word's 64-bit hash; a newer word takes the place of an older one.
@@ -97,10 +103,11 @@ class WordEncoder:
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding(
-            os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
+            os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: max(ranks.values()) + 1}
         )
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes = np.zeros(max(ranks.values()) + 2, np.int64)
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self.token_bytes[-1] = len(SPECIAL)
         self.codes = np.zeros(self.SLOTS, np.uint64)
         self.sizes = np.zeros(self.SLOTS, np.int64)
         self.ids = np.zeros((self.SLOTS, self.KEPT), np.uint32)
@@ -129,7 +136,7 @@ class WordEncoder:
         some, length = np.flatnonzero(joined), (end - start)[joined]
         ends = np.cumsum(length)
         text = data[np.repeat(start[some] - ends + length, length) + np.arange(length.sum())].tobytes().decode()
-        ids = self.encoding.encode_to_numpy(text) if text else np.empty(0, np.uint32)
+        ids = self.encoding.encode_to_numpy(text, allowed_special="all") if text else np.empty(0, np.uint32)
         covered = np.cumsum(self.token_bytes[ids])
         last = np.searchsorted(covered, ends)
         if len(ends) and not (covered[np.minimum(last, len(covered) - 1)] == ends).all():
@@ -137,7 +144,7 @@ class WordEncoder:
             joined[:] = False
         size[some] = np.diff(last + 1, prepend=0)
         rest = np.flatnonzero(~joined)
-        parts = [self.encoding.encode_to_numpy(data[a:b].tobytes().decode()) for a, b in zip(start[rest].tolist(), end[rest].tolist())]
+        parts = [self.encoding.encode_to_numpy(data[a:b].tobytes().decode(), allowed_special="all") for a, b in zip(start[rest].tolist(), end[rest].tolist())]
         size[rest] = np.fromiter(map(len, parts), np.int64, len(parts))
         at = np.empty(len(start), np.int64)
         order = np.concatenate([some, rest])

@@ -26,8 +26,6 @@ STEMS = (4, 5)
 PRIOR = 5.0
 #: Log-likelihood ratio that a token's counts must reach against no difference.
 EVIDENCE = 20.0
-#: Most tokens kept in the model, those with the clearest evidence first.
-MAX_TOKENS = 200_000
 #: What a token without evidence adds to the running score.
 DRIFT = -1.0
 
@@ -78,7 +76,7 @@ def token_scores(counts: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
         return F.when(F.col(count) > 0, 2 * F.col(count) * F.log(F.col(count) / expected)).otherwise(0.0)
 
     scored = counts.select("code", odds.alias("score"), (surplus("toxic", n_toxic) + surplus("clean", n_clean)).alias("evidence"))
-    return scored.where(F.col("evidence") > EVIDENCE).orderBy(F.col("evidence").desc(), "code").limit(MAX_TOKENS)
+    return scored.where(F.col("evidence") > EVIDENCE).select("code", "score")
 
 
 def segments(before: list[float], after: list[float]) -> list[tuple[int, int, float]]:
@@ -163,11 +161,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     total = {r.toxic: r["count"] for r in labels.join(texts.select("_id"), "_id").groupBy("toxic").count().collect()}
     n_toxic, n_clean = total.get(True, 0), total.get(False, 0)
     counts = known.mapInArrow(_count, "code bigint, toxic bigint, clean bigint").groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    tokens = token_scores(counts, n_toxic, n_clean).toPandas() if n_toxic and n_clean else None
-    if tokens is None:
+    if not (n_toxic and n_clean):
         return Model(np.empty(0, np.uint64), np.empty(0), (0.0, 0.0, 0.0))
-    order = np.argsort(tokens["code"].to_numpy().view(np.uint64))
-    model = Model(tokens["code"].to_numpy().view(np.uint64)[order], tokens["score"].to_numpy()[order], (0.0, 0.0, 0.0))
+    # Every token with clear evidence is kept: sixteen bytes each.
+    tokens = token_scores(counts, n_toxic, n_clean).toArrow()
+    codes, scores = tokens["code"].to_numpy().view(np.uint64), tokens["score"].to_numpy()
+    order = np.argsort(codes)
+    model = Model(codes[order], scores[order], (0.0, 0.0, 0.0))
     bins = likely.select("_id", _extremes(model)("text").alias("x")).join(labels, "_id").groupBy("x.best", "x.log_length")
     bins = bins.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")).toPandas()
     return model._replace(weights=_calibrate(*(bins[c].to_numpy(float) for c in ("best", "log_length", "bad", "good"))))

@@ -13,20 +13,18 @@ from candlestack.llm.words import portions
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 ODD_TEXTS = [
-    None, "", " ", "a", "  two  spaces ", "line\n\nbreak \n\nx", "　wide   x", "it's we'll 12½3 \t\r\n", "<|endoftext|> is plain text",
+    None, "", " ", "a", "  two  spaces ", "line\n\nbreak \n\nx", "　wide   x", "it's we'll 12½3 \t\r\n", "<|endoftext|> is one token", "a <|endoftext|>  b<|endoftext|><|endoftext|>c <|endoftext| >",
     "é" * 3000, "word " * 5000, "  x", "é \U0001f600 日本語 テスト",
 ]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @settings(max_examples=200, deadline=None)
-@given(texts=st.lists(st.text(alphabet=" \n\t\u00a0\u3000\u0085 ab'sé1½.́日", max_size=30), max_size=8))
+@given(texts=st.lists(st.lists(st.sampled_from([*" \n\t\u00a0\u3000\u0085 ab'sé1½.́日", "<|endoftext|>"]), max_size=30).map("".join), max_size=8))
 def test_ids_equal_the_tokenizers(tokenizer, texts):
     ids, offsets = token_ids(pa.array(texts, pa.string()), encoder_of(RANKS))
     for i, text in enumerate(texts):
