@@ -22,31 +22,33 @@ def _staying(rows: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents go that are more likely toxic than not, by a model learnt from all labels."""
+    """Documents go that are more likely toxic than not, by a model learnt from
+    all labels. Null and empty texts stay; repeated rows are judged alike."""
     model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    score = toxicity.toxicity(model, spark)("text")["score"]
-    return docs.withColumn("_toxic", score > 0.5).where("not _toxic").select(*docs.columns)
+    return docs.where(toxicity.toxicity(model, spark)("text")["score"] <= 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of each group of equal texts stays."""
+    """One row of each group of equal texts stays, so also one of all null and
+    empty texts and one of repeated rows."""
     rows = numbered(docs)
     return _staying(rows, exact_duplicates.marked_duplicates(rows))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document stays of each group linked by sharing 80 % of five-word shingles."""
+    """One document stays of each group linked by sharing 80 % of five-word
+    shingles. Texts without words are linked with nothing and stay."""
     rows = numbered(docs)
     return _staying(rows, near_duplicates.near_duplicates(rows))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold ten consecutive words of a benchmark item go."""
+    """Documents that hold ten consecutive words of a benchmark item go; null and empty texts stay."""
     return decontamination.remove_contamination(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of the documents in sequences of 1024 tokens."""
+    """Pieces of the documents in sequences of 1024 tokens; a null or empty text is one piece, its end mark."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
