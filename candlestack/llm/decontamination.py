@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from candlestack.llm.tables import read_table, stored
+from candlestack.llm.tables import free_name, read_table, stored
 from candlestack.llm.words import LETTERS, Words, find_words, portions, text_bytes, windows
 
 #: Benchmark windows broadcast at a time (about 100 bytes each).
@@ -181,13 +181,14 @@ def without_runs(texts: pa.Array, found: pa.Array) -> pa.Array:
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, spans_only: bool = False, text_col: str = "text") -> DataFrame:
     """``docs`` without those that hold a benchmark window or, with
     ``spans_only``, all of them with just the passages cut out."""
-    found = with_benchmark_hits(docs, benchmark, size, text_col)
-    hit = F.size("_found.runs") > 0
+    hits = free_name(docs, "_found")
+    found = with_benchmark_hits(docs, benchmark, size, text_col, name=hits)
+    hit = F.size(f"{hits}.runs") > 0
     if spans_only:
-        found = found.withColumn(text_col, F.when(hit, without_runs(text_col, "_found")).otherwise(F.col(text_col)))
+        found = found.withColumn(text_col, F.when(hit, without_runs(text_col, hits)).otherwise(F.col(text_col)))
     else:
         found = found.where(~hit)
-    return found.drop("_found")
+    return found.drop(hits)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

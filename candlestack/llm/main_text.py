@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from candlestack.llm.tables import join_groups, read_table, stored
+from candlestack.llm.words import portions
 
 #: Tokens on fewer than this share of a host's pages are not looked at.
 SUPPORT = 0.1
@@ -182,7 +183,7 @@ def page_tokens(page: str) -> dict[tuple[str, int], list[int]]:
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, host, html) to each host's tokens with their projected occurrence vector and counts."""
     names = ["host", "path", "phrase", "vector", "pages", "n", "size", "linked"]
-    for batch in batches:
+    for batch in (part for whole in batches for part in portions(whole, 2)):
         total: dict[tuple[str, str, int], list[int]] = {}
         for row, host, page in zip(*(c.to_pylist() for c in batch.columns)):
             for (path, phrase), counts in page_tokens(page or "").items():
@@ -297,13 +298,16 @@ def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
     Pages without a host in their URL share one template. A page that lacks
     its template's article is read by a template of its own. A null page has
-    an empty text. Repeated rows are kept, and so are all other columns.
+    an empty text. Repeated rows are kept, and so are all other columns but
+    an earlier ``main_text``.
     """
     host = F.coalesce(F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST"))), F.lit(""))
     found = stored(templates(pages.select(host.alias("host"), F.col(html_col).alias("html"))))
     found = found.select(*(F.col(c).alias(f"_{c}") for c in found.columns))
-    joined = join_groups(pages.withColumn("_host", host), found, "_host", "_host_pages", max(1, pages.count()))
-    return joined.select(*pages.columns, _extract(html_col, "_article", "_links", "_trusted", "_notices").alias("main_text"))
+    rows = pages.select(host.alias("_host"), F.struct("*").alias("page"))
+    joined = join_groups(rows, found, "_host", "_host_pages", max(1, pages.count()))
+    others = [F.col("page")[c].alias(c) for c in pages.columns if c != "main_text"]
+    return joined.select(*others, _extract(F.col("page")[html_col], "_article", "_links", "_trusted", "_notices").alias("main_text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

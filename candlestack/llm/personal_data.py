@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack.llm.tables import read_table
+from candlestack.llm.tables import free_name, read_table
 
 #: Characters before a span in which words speak for it.
 CONTEXT = 40
@@ -131,6 +131,7 @@ def without_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with each span replaced by its kind in angle brackets; of
     overlapping spans the first is replaced."""
     text = F.col(text_col)
+    spans = free_name(docs, "_spans")
 
     def cut(state: Column, s: Column) -> Column:
         between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
@@ -138,8 +139,8 @@ def without_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return F.when(s["start"] < state["at"], state).otherwise(F.struct(s["end"].alias("at"), out.alias("out")))
 
     state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = F.aggregate("_spans", state, cut, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return docs.withColumn("_spans", personal_data(text)).withColumn(text_col, F.when(F.size("_spans") > 0, rest).otherwise(text)).drop("_spans")
+    rest = F.aggregate(spans, state, cut, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    return docs.withColumn(spans, personal_data(text)).withColumn(text_col, F.when(F.size(spans) > 0, rest).otherwise(text)).drop(spans)
 
 
 def _written(spans: Column) -> Column:

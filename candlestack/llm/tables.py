@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlestack.sources.scratch import new_folder, stored
 
-__all__ = ["join_groups", "key_filter", "new_folder", "numbered", "possibly_in", "read_table", "stored"]
+__all__ = ["free_name", "join_groups", "key_filter", "new_folder", "numbered", "possibly_in", "read_table", "stored"]
 
 #: A group counts as hot when it holds more than this share of all rows, so
 #: there are never more than HOT_GROUPS hot groups to broadcast.
@@ -18,18 +18,33 @@ HOT_GROUPS = 10_000
 FILTER_ROWS = 1 << 18
 
 
+#: Marks the column of row numbers that ``numbered`` added.
+NUMBERED = "row_numbers"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a number for each row (``_row``), so that repeated rows and
-    null ids stay apart. A table that has its numbers keeps them.
+    null ids stay apart. A table that has its numbers keeps them; any other
+    column of that name is replaced.
 
     Numbers depend on how a scan is split, which may change from one read to
     the next. So they are given once and stored with the rows.
     """
-    return df if "_row" in df.columns else stored(df.withColumn("_row", F.monotonically_increasing_id()))
+    if "_row" in df.columns and df.schema["_row"].metadata.get(NUMBERED):
+        return df
+    return stored(df.withColumn("_row", F.monotonically_increasing_id().alias("_row", metadata={NUMBERED: True})))
 
 
 def _place(key: str) -> tuple[Column, Column]:

@@ -30,8 +30,8 @@ def test_one_copy_stays_when_scans_are_split_anew(spark, many_files, monkeypatch
     mark = {"exact_duplicates": "marked_duplicates", "near_duplicates": "near_duplicates"}[name]
     marked = getattr(module, mark)
 
-    def then_split_anew(docs):
-        marks = corpus_pipeline.stored(marked(docs))
+    def then_split_anew(docs, *names, **columns):
+        marks = corpus_pipeline.stored(marked(docs, *names, **columns))
         spark.conf.set(SPLIT, "1k")
         return marks
 
