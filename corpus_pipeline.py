@@ -8,17 +8,20 @@ Parquet before the next one reads it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlestack.llm import decontamination, exact_duplicates, near_duplicates, packing, toxicity
 from candlestack.llm.tables import numbered, read_table, stored
 
 
-def _staying(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows of a numbered table that ``marks`` lets stay, without their numbers."""
-    gone = marks.where("not stays").select("_row")
-    return rows.join(gone, "_row", "left_anti").drop("_row")
+def _staying(docs: DataFrame, mark: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
+    """The documents that ``mark`` lets stay. They are numbered as one column, so no name of theirs can clash."""
+    rows = numbered(docs.select(F.struct("*").alias("document")))
+    gone = mark(rows, "document.doc_id", "document.text").where("not stays").select("_row")
+    return rows.join(gone, "_row", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,15 +34,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of equal texts stays, so also one of all null and
     empty texts and one of repeated rows."""
-    rows = numbered(docs)
-    return _staying(rows, exact_duplicates.marked_duplicates(rows))
+    return _staying(docs, exact_duplicates.marked_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document stays of each group linked by sharing 80 % of five-word
     shingles. Texts without words are linked with nothing and stay."""
-    rows = numbered(docs)
-    return _staying(rows, near_duplicates.near_duplicates(rows))
+    return _staying(docs, lambda rows, doc_id, text: near_duplicates.near_duplicates(rows, id_col=doc_id, text_col=text))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
