@@ -22,6 +22,7 @@ from candlestack.operators import (
     history,
     indicators,
     periods,
+    predictive_power,
     profile,
     returns,
     risk,
@@ -376,6 +377,16 @@ def rsi_backtest(spark, tables_dir):
     return backtest.rsi_backtest(_bars(spark, tables_dir))["summary"]
 
 
+def rotation_backtest(spark, tables_dir):
+    """Per month: holding the ten companies that gained most the month before, compared with holding all."""
+    return backtest.rotation_backtest(_bars(spark, tables_dir))["months"]
+
+
+def indicator_predictive_power(spark, tables_dir):
+    """Per year: how well each indicator ranks companies by their next gain."""
+    return predictive_power.indicator_predictive_power(_bars(spark, tables_dir))
+
+
 # Features and forecasting --------------------------------------------------
 
 def lag_features(spark, tables_dir):
@@ -459,6 +470,11 @@ def next_session_forecast(spark, tables_dir):
     return forecasting.next_session_forecast(_bars(spark, tables_dir))
 
 
+def direction_forecast(spark, tables_dir):
+    """Every company's chance that its next close is higher."""
+    return forecasting.direction_forecast(_bars(spark, tables_dir))["forecast"]
+
+
 def compare_forecast_models(spark, tables_dir):
     """Errors of three forecasting models per company on the same held-out rows."""
     return forecasting.compare_models(_bars(spark, tables_dir))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.operators.indicators import rsi, series_window, with_series_helpers
+from candlestack.operators.periods import monthly_return
+from candlestack.sources.scratch import stored
 
 #: Buy below and sell above these values of the relative strength index.
 OVERSOLD, OVERBOUGHT = 30.0, 70.0
@@ -61,3 +63,27 @@ def rsi_backtest(bars: DataFrame) -> dict[str, DataFrame]:
     """The simulated ``trades`` and their ``summary`` per company."""
     trades = rsi_trades(bars)
     return {"trades": trades, "summary": backtest_summary(bars, trades)}
+
+
+def rotation_backtest(bars: DataFrame, n_held: int = 10) -> dict[str, DataFrame]:
+    """Holding, each month, the ``n_held`` companies that gained most in the
+    calendar month before, against holding every company.
+
+    ``held`` has the companies of each month with their gain before
+    (``past_return``) and in it (``period_return``); ``months`` compares the
+    returns and what they compound to. A held company without a return in
+    the month neither gains nor loses.
+    """
+    monthly = stored(monthly_return(bars))
+    market = monthly.groupBy("period_start").agg(F.coalesce(F.avg("period_return"), F.lit(0.0)).alias("market_return"))
+    best = Window.partitionBy("period_start").orderBy(F.col("past_return").desc(), "company_name")
+    held = monthly.where("period_return is not null").select(
+        F.add_months("period_start", 1).alias("period_start"), "company_name", F.col("period_return").alias("past_return")
+    )
+    held = held.withColumn("place", F.row_number().over(best)).where(F.col("place") <= n_held)
+    held = held.join(market.select("period_start"), "period_start", "left_semi")
+    held = stored(held.join(monthly, ["period_start", "company_name"], "left"))
+    months = held.groupBy("period_start").agg(F.count("*").alias("n_held"), F.avg(F.coalesce("period_return", F.lit(0.0))).alias("portfolio_return"))
+    so_far = Window.orderBy("period_start")  # one row per month
+    values = [F.product(F.col(f"{of}_return") + 1).over(so_far).alias(f"{of}_value") for of in ("portfolio", "market")]
+    return {"held": held, "months": months.join(market, "period_start").select("period_start", "n_held", "portfolio_return", "market_return", *values)}

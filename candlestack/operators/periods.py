@@ -63,6 +63,12 @@ def period_return(bars: DataFrame, periods: DataFrame) -> DataFrame:
     return agg.withColumn("period_return", fraction_return(F.col("open_start"), F.col("close_end")))
 
 
+def monthly_return(bars: DataFrame) -> DataFrame:
+    """The period return of every company and calendar month with a bar."""
+    months = bars.groupBy("company_name", F.trunc("date", "month").alias("period_start")).agg(*_earliest_latest())
+    return months.select("company_name", "period_start", fraction_return(F.col("open_start"), F.col("close_end")).alias("period_return"))
+
+
 def period_return_as_written(bars: DataFrame, periods: DataFrame) -> DataFrame:
     """Period return that needs bars dated exactly on both period ends."""
     pb = bars_in_periods(bars, periods)

@@ -15,6 +15,7 @@ from candlestack.operators.features import (
     with_split,
     with_time_split,
 )
+from candlestack.operators.predictive_power import SIGNALS, signals
 from candlestack.sources.scratch import stored
 from candlestack.operators.trees import fit_trees, tree_prediction
 from candlestack.operators.forecast import (
@@ -113,3 +114,31 @@ def compare_models(bars: DataFrame, depth: int = 5, min_rows: int = 20) -> DataF
     return found.where("n_test > 0").select(
         "company_name", "model", "n_train", "n_test", "train_rmse", F.sqrt("mse").alias("rmse"), r2.alias("r2"), (place == 1).alias("is_best")
     )
+
+
+def direction_forecast(bars: DataFrame) -> dict[str, DataFrame]:
+    """Every company's chance that its next close is higher, by one logistic
+    regression learned from the train rows of all companies.
+
+    ``forecast`` has the latest bar of each company, with a null probability
+    where a feature is missing; ``evaluation`` has the model's mean log loss
+    on the test rows. Without train rows there are no probabilities.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    higher = (F.col("next_close") > F.col("close")).cast("double")
+    rows = stored(with_split(signals(bars).withColumn("label", higher)))
+    known = rows.dropna(subset=["label", *SIGNALS])
+    train = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(known.where("split = 'train'")).select("features", "label")
+    chance = F.lit(None).cast("double")
+    if not train.isEmpty():
+        model = LogisticRegression(regParam=0.0, maxIter=200, tol=1e-11).fit(train)
+        odds = sum((F.col(s) * float(w) for s, w in zip(SIGNALS, model.coefficients)), F.lit(float(model.intercept)))
+        chance = F.when(F.greatest(*[F.col(s).isNull() for s in SIGNALS]), None).otherwise(1 / (1 + F.exp(-odds)))
+    scored = known.where("split = 'test'").select("label", chance.alias("p"))
+    loss = -F.avg(F.ln(F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p"))))
+    return {
+        "forecast": rows.where("next_date is null").select("company_name", "date", chance.alias("probability")),
+        "evaluation": stored(scored.agg(F.count("*").alias("n_test"), loss.alias("log_loss"))),
+    }
