@@ -8,8 +8,10 @@
    six times with one value left out. Nodes that meet under a key are
    candidates. (At a similarity of 0.8 one pair in 5,000 shares no key.)
 3. Nodes that share a key also share its smallest node, the hub. Each hub's
-   neighbourhood is compared on full sets in blocks of bounded size, and only
-   a spanning forest of the links found is returned, never all pairs.
+   neighbourhood is compared on full sets in blocks of bounded size, first
+   with the hub in every block. Only nodes that this leaves unlinked with the
+   hub are compared with the other blocks. A spanning forest of the links
+   found is returned, never all pairs.
 4. Links are joined into components by alternating large and small stars.
 """
 
@@ -139,12 +141,14 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compare(percent: int):
+    """Compares the sets of a cell: the node that each is linked with (or itself), and whether it is cut off from the hub."""
+
     def compare(group: pa.Table) -> pa.Table:
-        nodes = group["node"].to_numpy()
+        nodes, hub = group["node"].to_numpy(), group["hub"].to_numpy()
         label = linked([np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()], percent)
-        child = np.flatnonzero(nodes != nodes[label])
-        a, b = nodes[child], nodes[label[child]]
-        return pa.table({"u": np.maximum(a, b), "v": np.minimum(a, b)})
+        with_hub = label[nodes == hub]
+        loose = label != with_hub[0] if len(with_hub) else np.zeros(len(nodes), bool)
+        return pa.table({"hub": hub, "node": nodes, "other": nodes[label], "loose": loose})
 
     return compare
 
@@ -200,7 +204,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
 
 def _links(texts: DataFrame, near: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within each hub's neighbourhood, compared block by block on full sets."""
+    """Links within each hub's neighbourhood, compared block by block on full sets.
+
+    A group of copies of one text is linked through its hub, in time
+    proportional to its size. What grows faster is the number of nodes that
+    are near a hub without a link to it, times the size of its neighbourhood.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in portions(whole, 1)):
@@ -208,16 +217,29 @@ def _links(texts: DataFrame, near: DataFrame, size: int, percent: int) -> DataFr
             rows = [shingles[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["node", "shingles"])
 
-    wanted = near.select("node").distinct()
-    some = possibly_in(texts, "_row", key_filter(wanted, "node")).select(F.col("_row").alias("node"), "text")
-    some = some.mapInArrow(sets, "node bigint, shingles binary")
+    def compared(cells: DataFrame) -> DataFrame:
+        some = possibly_in(texts, "_row", key_filter(cells.select("node").distinct(), "node")).select(F.col("_row").alias("node"), "text")
+        cells = cells.join(some.mapInArrow(sets, "node bigint, shingles binary"), "node")
+        return cells.groupBy("hub", "i", "j").applyInArrow(_compare(percent), "hub bigint, node bigint, other bigint, loose boolean")
+
+    total, place = max(1, near.count()), F.xxhash64("node")
     count = near.groupBy("hub").agg(F.count("*").alias("met"))
-    near = join_groups(near, count, "hub", "met", max(1, near.count())).withColumn("blocks", F.ceil(F.col("met") / BLOCK))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    other = F.explode(F.expr("if(blocks = 1, array(0L), filter(sequence(0L, blocks - 1), b -> b <> own))"))
-    cells = near.withColumn("own", own).withColumn("other", other)
-    cells = cells.select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
-    return cells.join(some, "node").groupBy("hub", "i", "j").applyInArrow(_compare(percent), "u bigint, v bigint")
+    blocks = F.ceil(F.col("met") / BLOCK)
+    own = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(F.array(F.pmod(place, blocks)))
+    cells = join_groups(near, count, "hub", "met", total).select("hub", F.explode(own).alias("i"), F.lit(0).alias("j"), "node")
+    first = stored(compared(cells).where("loose or node <> other"))
+    links = first.where("node <> other")
+
+    loose = first.where("loose").select("hub", "node", "loose")
+    left = loose.groupBy("hub").agg(F.count("*").alias("n_loose")).join(count.where(F.col("met") > BLOCK), "hub")
+    rest = join_groups(near, left, "hub", "met", total).where("met is not null").join(loose, ["hub", "node"], "left")
+    # Blocks of loose nodes come first; each of them meets every other block.
+    rest = rest.withColumn("a", F.ceil(F.col("n_loose") / BLOCK)).withColumn("b", F.ceil((F.col("met") - F.col("n_loose")) / BLOCK))
+    rest = rest.withColumn("own", F.when(F.col("loose"), F.pmod(place, "a")).otherwise(F.col("a") + F.pmod(place, "b")))
+    others = F.explode(F.expr("if(loose, filter(sequence(0L, a + b - 1), o -> o <> own), sequence(0L, a - 1))"))
+    cells = rest.withColumn("with", others).select("hub", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "node")
+    links = links.unionByName(compared(cells).where("node <> other"))
+    return links.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v"))
 
 
 def _components_of(marks: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
