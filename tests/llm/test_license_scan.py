@@ -23,6 +23,23 @@ TEXTS = {
 }
 
 
+HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
+ * Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+
+
+@pytest.mark.parametrize("change", [("", ""), ("redistribute it", "pass it on"), ("Free Software", "Software"), ("WITHOUT WARRANTY", "WITHOUT A WARRANTY")])
+def test_standard_headers_by_version(spark, change):
+    headers = {"gpl-2": ("", "2"), "gpl-3": ("", "3"), "lgpl-2.1": ("Lesser ", "2.1"), "lgpl-3": ("Lesser ", "3"), "agpl-3": ("Affero ", "3"), "": ("", "4")}
+    texts = [(label, HEADER.format(*parts)) for label, parts in headers.items()] + [("mit", WARRANTY)]
+    docs = spark.createDataFrame([(label, text.replace(*change) if change[0] else text, 7) for label, text in texts], "license string, text string, _row int")
+    rows = ls.with_licenses(docs).collect()
+    assert len(rows) == len(texts) and {r["_row"] for r in rows} == {7}
+    for r in rows:
+        assert {p["label"] for p in r.places} == ({r.license} if r.license else set())
+
+
 def test_places_and_labels(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in TEXTS.items()] + [(3, TEXTS[3], "x"), (None, "cc by nc", "x")], "doc_id int, text string, label string")
     rows = ls.with_licenses(docs).collect()
