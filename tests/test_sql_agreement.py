@@ -101,6 +101,12 @@ def test_return_correlation_with_many_blocks(spark, monkeypatch):
     assert not problems, "\n".join(problems)
 
 
+def test_return_correlation_shuffles_no_company_pairs(spark):
+    """There are far more company pairs than bars, so none may be shuffled, least of all once per year."""
+    plan = jobs.return_correlation_matrix(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "hashpartitioning(ba" in plan and "hashpartitioning(company_a" not in plan
+
+
 @pytest.mark.parametrize("job,sql,key", [c for c in CASES if c[0] in {
     "period_average", "period_scorecard", "cross_symbol_corr", "universe_coverage", "load_universe"}])
 def test_joins_without_broadcast(spark, job, sql, key):
