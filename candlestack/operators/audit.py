@@ -55,17 +55,26 @@ def valid_rows(bar_rows: DataFrame) -> DataFrame:
 
 def file_load_audit(bar_rows: DataFrame) -> DataFrame:
     """One row per loaded file (file_name, loaded_at): size, coverage,
-    missing cells and whether it was loaded twice."""
+    missing cells and whether it was loaded twice.
+
+    Distinct lines are counted as bits: 64 neighbouring lines of a file share
+    one number, so a task holds a fraction of its rows, and no text, which
+    would have to be sorted, is aggregated before the first shuffle.
+    """
+    file, counts = ["file_name", "loaded_at"], ["n_rows", "n_missing_cells"]
     missing = sum((F.when(is_missing(c), 1).otherwise(0) for c in NUMERIC_COLUMNS), F.lit(0))
-    a = bar_rows.groupBy("file_name", "loaded_at").agg(
-        F.min("company_name").alias("company_name"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("line_no").alias("n_lines"),
-        F.min(F.to_date("date")).alias("first_date"),
-        F.max(F.to_date("date")).alias("last_date"),
-        F.sum(missing).cast("long").alias("n_missing_cells"),
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line_no").bitwiseAND(63))
+    dates = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    rows = bar_rows.select(
+        *file, "company_name", F.shiftright("line_no", 6).alias("block"), bit.alias("lines"), F.lit(1).alias("n_rows"),
+        missing.alias("n_missing_cells"), F.to_date("date").alias("first_date"), F.to_date("date").alias("last_date"),
     )
-    return a.select(
+    sums = [F.sum(c).alias(c) for c in counts]
+    blocks = rows.groupBy(*file, "block", "company_name").agg(F.bit_or("lines").alias("lines"), *sums, *dates)
+    least = F.min("company_name").alias("company_name")
+    blocks = blocks.groupBy(*file, "block").agg(F.bit_or("lines").alias("lines"), least, *sums, *dates)
+    n_lines = F.coalesce(F.sum(F.bit_count("lines")), F.lit(0)).alias("n_lines")
+    return blocks.groupBy(*file).agg(n_lines, least, *sums, *dates).select(
         "file_name", "loaded_at", "company_name", "n_rows", "n_lines",
         (F.col("n_rows") > F.col("n_lines")).alias("loaded_twice"),
         "first_date", "last_date", "n_missing_cells",

@@ -24,8 +24,11 @@ def test_indicator_panel_shuffles_twice(spark):
 
 
 def test_current_versions_are_reduced_before_the_shuffle(spark):
+    """Rows are dealt by company and day first and reduced there, before any
+    later shuffle, so that no input split is sorted whole."""
     plan = _plan(jobs.curate_current_bars(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in above and "Sort" in above and "Sort" not in below
 
 
 def test_period_join_is_an_equi_join(spark):
@@ -48,3 +51,9 @@ def test_least_squares_shuffles_factors_not_rows(spark):
     above = plan[: plan.index("MapInPandas")]
     assert below.count("Exchange hashpartitioning") == 2
     assert above.count("Exchange hashpartitioning") == 1
+
+
+def test_file_audit_sorts_no_rows_before_the_shuffle(spark):
+    plan = _plan(jobs.file_load_audit(spark, data_dir("sf0.001")))
+    below = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "HashAggregate" in below and "Sort" not in below
