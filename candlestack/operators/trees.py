@@ -1,81 +1,98 @@
-"""One regression tree per company, all grown at once.
+"""One regression tree per company, grown where the company's rows are.
 
-The trees grow level by level from histograms. Each company's values are
-sorted into bins of equal width once; per level, Spark adds up the number and
-the sum of labels per company, node, feature and bin, and the cut with the
-greatest drop in squared error wins. No task needs a company's rows together.
+The rows are shuffled to their company once. A company has one row per
+trading day at most, so its rows fit a task. Each feature's values are
+sorted into bins of equal width, and the tree grows level by level from the
+number and the sum of labels per node, feature and bin.
 
-A tree is a row: ``bin_low`` and ``bin_width`` of each feature's bins, ``cuts`` from a
-node's number to its feature and highest lower bin, and ``leaves`` from a
-node's number to its prediction. The root is node 1; values up to the cut's
-bin go on to node 2n, others to 2n + 1.
+A tree is an array of ``nodes``, the root first. A leaf has its prediction
+(``mean``). Any other node has a feature, the ``low`` end and ``width`` of its
+bins, and a ``bin``: values up to that bin go on to node ``next``, others to the
+node after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestack.operators.features import FEATURES
-from candlestack.sources.scratch import stored
 
 #: Bins per feature and company; a cut lies between two of them.
 BINS = 64
 
+TREE_SCHEMA = "company_name string, feature array<int>, low array<double>, width array<double>, bin array<int>, next array<int>, mean array<double>"
 
-def _bins(features: list[str]) -> Column:
-    """The bin of each feature's value, for rows that carry ``bin_low`` and ``bin_width``; a constant feature has one bin."""
-    places = [F.try_divide(F.col(f) - F.col("bin_low")[i], F.nullif(F.col("bin_width")[i], F.lit(0.0))) for i, f in enumerate(features)]
-    return F.array(*[F.coalesce(F.floor(F.greatest(F.lit(-1.0), F.least(p, F.lit(BINS + 1.0)))), F.lit(0)).cast("short") for p in places])
 
+def _grow(bins: np.ndarray, y: np.ndarray, depth: int) -> tuple[dict[int, tuple[int, int]], np.ndarray]:
+    """Cuts by node, and every row's last node. ``bins`` has a row per label and a column per feature.
 
-def _best_cuts(rows: DataFrame) -> DataFrame:
-    """The cut of each tree's node that lowers the squared error most; nodes that no cut improves have none."""
-    cells = rows.select("tree", "node", "y", F.posexplode("bins").alias("feature", "bin"))
-    cells = cells.groupBy("tree", "node", "feature", "bin").agg(F.count("*").alias("n"), F.sum("y").alias("sum"))
-    whole = Window.partitionBy("tree", "node", "feature")
-    below = whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    cells = cells.select(
-        "tree", "node", "feature", "bin", *(F.sum(c).over(below).alias(c) for c in ("n", "sum")), *(F.sum(c).over(whole).alias(f"all_{c}") for c in ("n", "sum"))
-    ).where("n < all_n")
-    above = (F.col("all_sum") - F.col("sum")) ** 2 / (F.col("all_n") - F.col("n"))
-    gain = F.col("sum") ** 2 / F.col("n") + above - F.col("all_sum") ** 2 / F.col("all_n")
-    best = F.max_by(F.struct("feature", "bin"), F.struct(gain, -F.col("feature"), -F.col("bin"))).alias("cut")
-    return cells.where(gain > 0).groupBy("tree", "node").agg(best).select("tree", "node", "cut")
+    A level's histograms are added up for all its nodes together. The cut that
+    lowers the squared error most wins, ties going to the least feature and bin;
+    nodes that no cut improves stay whole.
+    """
+    width, node, cuts = bins.shape[1], np.ones(len(y), dtype=np.int64), {}
+    for level in range(depth):
+        open_rows = np.flatnonzero(node >= 2**level)
+        if not len(open_rows):
+            break
+        nodes, place = np.unique(node[open_rows], return_inverse=True)
+        cells = ((place[:, None] * width + np.arange(width)) * (BINS + 1) + bins[open_rows]).ravel()
+        shape = len(nodes), width, BINS + 1
+        n = np.bincount(cells, minlength=np.prod(shape)).reshape(shape).cumsum(axis=2)
+        total = np.bincount(cells, np.repeat(y[open_rows], width), np.prod(shape)).reshape(shape).cumsum(axis=2)
+        all_n, all_total = n[:, :, -1:], total[:, :, -1:]
+        parted = (n > 0) & (n < all_n)
+        gain = total**2 / np.maximum(n, 1) + (all_total - total) ** 2 / np.maximum(all_n - n, 1) - all_total**2 / all_n
+        gain = np.where(parted, gain, 0.0).reshape(len(nodes), -1)
+        # Equal gains may differ in their last digits, by the order of the rows.
+        best = (gain >= gain.max(axis=1, keepdims=True) * (1 - 1e-9)).argmax(axis=1)
+        feature, cut = np.divmod(best, BINS + 1)
+        better = gain[np.arange(len(nodes)), best] > 0
+        cuts |= {int(k): (int(f), int(c)) for k, f, c in zip(nodes[better], feature[better], cut[better])}
+        above = bins[open_rows, feature[place]] > cut[place]
+        node[open_rows] = np.where(better[place], 2 * node[open_rows] + above, node[open_rows])
+    return cuts, node
+
+
+def _fit_fn(features: list[str], depth: int):
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        x, label = pdf[features].to_numpy(dtype=float), pdf["label"].to_numpy(dtype=float)
+        low, centre = x.min(axis=0), label.mean()
+        width = (x.max(axis=0) - low) / BINS
+        bins = np.floor(np.divide(x - low, width, out=np.zeros_like(x), where=width != 0)).clip(0, BINS).astype(np.int64)
+        # Labels are measured from their mean, which keeps sums of squares exact enough.
+        y = label - centre
+        cuts, node = _grow(bins, y, depth)
+        leaves, place = np.unique(node, return_inverse=True)
+        means = dict(zip(leaves.tolist(), np.bincount(place, y) / np.bincount(place) + centre))
+        # In order of their numbers, the two nodes below a cut stand side by side.
+        order = sorted([*cuts, *means])
+        at = {k: i for i, k in enumerate(order)}
+        nodes = [(f := cuts[k][0], low[f], width[f], cuts[k][1], at[2 * k], None) if k in cuts else (None,) * 5 + (means[k],) for k in order]
+        columns = ["feature", "low", "width", "bin", "next", "mean"]
+        return pd.DataFrame({"company_name": [key[0]]} | {c: [list(v)] for c, v in zip(columns, zip(*nodes))})
+
+    return fit
 
 
 def fit_trees(train: DataFrame, features: list[str] | None = None, depth: int = 5) -> DataFrame:
     """A regression tree of at most ``depth`` cuts from root to leaf for every
     company in ``train`` (company_name, label and the features, without nulls)."""
     features = features or FEATURES
-    low, high = (F.array(*[end(f) for f in features]) for end in (F.min, F.max))
-    trees = train.groupBy("company_name").agg(F.avg("label").alias("centre"), low.alias("bin_low"), high.alias("high"))
-    trees = trees.withColumn("bin_width", F.zip_with("high", "bin_low", lambda a, b: (a - b) / BINS)).drop("high")
-    trees = stored(trees.withColumn("tree", F.monotonically_increasing_id()))
-    # Labels are measured from their mean, which keeps sums of squares exact enough.
-    y = (F.col("label") - F.col("centre")).alias("y")
-    rows = stored(train.join(trees, "company_name").select("tree", y, _bins(features).alias("bins"), F.lit(1).alias("node")))
-    cuts = []
-    for level in range(depth):
-        # Nodes left whole on an earlier level would find no cut again.
-        cuts.append(stored(_best_cuts(rows.where(F.col("node") >= 2**level))))
-        above = (F.get("bins", F.col("cut.feature")) > F.col("cut.bin")).cast("int")
-        rows = rows.join(cuts[-1], ["tree", "node"], "left").withColumn("node", F.coalesce(2 * F.col("node") + above, "node")).drop("cut")
-        rows = stored(rows)
-    leaves = rows.groupBy("tree", "node").agg(F.avg("y").alias("mean"))
-    nodes = leaves.select("tree", "node", F.lit(None).cast("struct<feature: int, bin: smallint>").alias("cut"), "mean")
-    for found in cuts:
-        nodes = nodes.unionByName(found.withColumn("mean", F.lit(None).cast("double")))
-    maps = [F.map_from_entries(F.collect_list(F.when(F.col(c).isNotNull(), F.struct("node", c)))).alias(name) for c, name in (("cut", "cuts"), ("mean", "leaves"))]
-    grown = trees.join(nodes.groupBy("tree").agg(*maps), "tree")
-    return grown.select("company_name", "bin_low", "bin_width", "cuts", F.transform_values("leaves", lambda _, mean: mean + F.col("centre")).alias("leaves"))
+    rows = train.select("company_name", "label", *features)
+    trees = rows.groupBy("company_name").applyInPandas(_fit_fn(features, depth), TREE_SCHEMA)
+    return trees.select("company_name", F.arrays_zip("feature", "low", "width", "bin", "next", "mean").alias("nodes"))
 
 
 def tree_prediction(features: list[str] | None = None, depth: int = 5) -> Column:
     """Prediction for a row that carries its company's tree."""
-    def step(node: Column, bins: Column) -> Column:
-        cut = F.try_element_at("cuts", node)
-        return F.coalesce(2 * node + (F.get(bins, cut["feature"]) > cut["bin"]).cast("int"), node)
+    def step(at: Column, values: Column) -> Column:
+        node = F.get("nodes", at)
+        place = (F.get(values, node["feature"]) - node["low"]) / node["width"]
+        return F.when(node["feature"].isNull(), at).otherwise(node["next"] + (place >= node["bin"] + 1).cast("int"))
 
-    bins = F.array_repeat(_bins(features or FEATURES), max(1, depth))
-    return F.element_at("leaves", F.aggregate(bins, F.lit(1), step))
+    values = F.array_repeat(F.array(*(features or FEATURES)), max(1, depth))
+    return F.get("nodes", F.aggregate(values, F.lit(0), step))["mean"]

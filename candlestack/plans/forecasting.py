@@ -102,13 +102,17 @@ def compare_models(bars: DataFrame, depth: int = 5, min_rows: int = 20) -> DataF
     train = rows.where(F.col("split") == "train")
     models = fit_regression(train, FEATURES, min_rows).join(fit_trees(train, FEATURES, depth), "company_name")
     predictions = {"last_close": F.col("close"), "linear": linear_prediction(FEATURES), "tree": tree_prediction(FEATURES, depth)}
-    each = F.explode(F.array(*[F.struct(F.lit(name).alias("model"), p.alias("prediction")) for name, p in predictions.items()])).alias("m")
-    scored = rows.join(models, "company_name").select("company_name", "split", "label", each)
-    is_test, error = F.col("split") == "test", (F.col("m.prediction") - F.col("label")) ** 2
-    found = scored.groupBy("company_name", F.col("m.model").alias("model")).agg(
-        F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"), F.sqrt(F.avg(F.when(~is_test, error))).alias("train_rmse"),
-        F.avg(F.when(is_test, error)).alias("mse"), F.var_pop(F.when(is_test, F.col("label"))).alias("spread"),
-    )
+    scored = rows.join(models, "company_name").select("company_name", "split", "label", *[p.alias(name) for name, p in predictions.items()])
+    is_test = F.col("split") == "test"
+
+    def errors(name: str):
+        error = (F.col(name) - F.col("label")) ** 2
+        return F.struct(F.lit(name).alias("model"), F.sqrt(F.avg(F.when(~is_test, error))).alias("train_rmse"), F.avg(F.when(is_test, error)).alias("mse"))
+
+    found = scored.groupBy("company_name").agg(
+        F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"), F.var_pop(F.when(is_test, F.col("label"))).alias("spread"),
+        F.array(*map(errors, predictions)).alias("models"),
+    ).select("company_name", "n_train", "n_test", "spread", F.inline("models"))
     place = F.row_number().over(Window.partitionBy("company_name").orderBy("mse", "model"))
     r2 = 1 - F.try_divide("mse", F.nullif("spread", F.lit(0.0)))
     return found.where("n_test > 0").select(

@@ -84,6 +84,20 @@ def test_trees_match_a_greedy_search(spark):
         assert all(got[name, a, b] == pytest.approx(own((a, b))) for n, _, _, a, b in rows if n == name)
 
 
+def test_equal_cuts_go_to_the_first_feature(spark):
+    """Made-up rows whose second feature parts them just as the first does."""
+    pick = random.Random(5)
+    rows = [("A", pick.random(), float(i), -float(i)) for i in range(40)]
+    trees = fit_trees(spark.createDataFrame(rows, "company_name string, label double, a double, b double"), ["a", "b"])
+    assert {n.feature for n in trees.first().nodes} == {0, None}
+
+
+def test_trees_shuffle_rows_once(spark):
+    rows = spark.createDataFrame([("A", float(i), float(i)) for i in range(4)], "company_name string, label double, a double")
+    plan = fit_trees(rows, ["a"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Scan parquet" not in plan
+
+
 def test_model_comparison_keeps_its_laws(spark):
     folder = data_dir("sf0.01")
     got = jobs.compare_forecast_models(spark, folder).collect()
